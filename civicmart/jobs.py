@@ -335,3 +335,105 @@ def feed_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFram
         .groupBy("case_enquiry_id", "export_year", "rule")
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     )
+
+
+# ---- estimates, models and case state ----------------------------------------
+
+def approx_distinct_streets_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import approx
+
+    return approx.approx_distinct_streets_by_neighborhood(warehouse_for(spark, source_dir).stage)
+
+
+def approx_distinct_cases_by_export_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import approx
+
+    return approx.approx_distinct_cases_by_export_year(raw_tables(spark, source_dir).feed)
+
+
+def approx_resolution_percentiles_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import approx
+
+    wh = warehouse_for(spark, source_dir)
+    return approx.approx_resolution_percentiles_by_type(wh.fact, wh.dim_request_detail)
+
+
+def approx_heavy_streets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import approx
+
+    return approx.approx_heavy_streets(warehouse_for(spark, source_dir).stage)
+
+
+def sampled_sla_compliance(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    from civicmart.plans import approx
+
+    wh = warehouse_for(spark, source_dir)
+    return approx.sampled_sla_compliance(wh.fact, wh.dim_request_detail, seed)
+
+
+def _features(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import models
+
+    wh = warehouse_for(spark, source_dir)
+    return models.opening_features(wh.fact, wh.dim_request_detail, wh.dim_location, wh.dim_source)
+
+
+def on_time_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import models
+
+    return models.on_time_classifier(_features(spark, source_dir))
+
+
+def resolution_hours_regressor(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import models
+
+    return models.resolution_hours_regressor(_features(spark, source_dir))
+
+
+def location_hotspot_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import models
+
+    wh = warehouse_for(spark, source_dir)
+    return models.location_hotspot_clusters(wh.fact, wh.dim_location)
+
+
+def _latest_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import current_cases
+    from civicmart.sources.store import TableStore
+
+    store = TableStore(spark, shared_location(spark, "current-cases"))
+    store.overwrite(current_cases.stage_latest_case(raw_tables(spark, source_dir).feed), "stage_latest_case")
+    return store.read("stage_latest_case")
+
+
+def stage_latest_case(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return one current row per case from the ten exports."""
+    return _latest_cases(spark, source_dir)
+
+
+def case_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the case updates into the current-case table; rejects (unknown
+    case numbers) are written beside it."""
+    from civicmart.plans import current_cases
+    from civicmart.sources.store import TableStore
+
+    latest = _latest_cases(spark, source_dir)
+    store = TableStore(spark, shared_location(spark, "case-updates"))
+    merged, rejects = current_cases.apply_updates(
+        current_cases.initial_current_cases(latest), raw_tables(spark, source_dir).updates
+    )
+    store.overwrite(merged, "current_cases")
+    store.overwrite(rejects, "update_rejects")
+    return store.read("current_cases").select(*current_cases.CURRENT_COLUMNS)
+
+
+def late_update_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import current_cases
+
+    return current_cases.late_updates(raw_tables(spark, source_dir).updates)
+
+
+def duplicate_case_roots(spark: SparkSession, source_dir: str) -> DataFrame:
+    from civicmart.plans import current_cases
+
+    return current_cases.duplicate_case_roots(_latest_cases(spark, source_dir))

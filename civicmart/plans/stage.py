@@ -86,13 +86,16 @@ def stage_requests(
     years: Iterable[int] = LOAD_YEARS,
     first_id: int = 1,
     num_partitions: int | None = None,
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """Stage rows of the given export years with ``case_stg_id`` = first_id.. in
-    stage order.  Repeated lines stay.  The result is checkpointed."""
-    cleaned = clean_lines(select_years(feed, years))
-    return with_sequential_ids(
-        cleaned, stage_order(), "case_stg_id", start=first_id, num_partitions=num_partitions
-    )
+    stage order.  Repeated lines stay.  Columns in ``keep`` (such as
+    ``export_year``) are carried along and order lines that are otherwise
+    identical.  The result is checkpointed."""
+    extra = list(keep)
+    cleaned = clean_lines(select_years(feed, years), keep=extra)
+    order = stage_order() + [F.col(c).asc_nulls_first() for c in extra]
+    return with_sequential_ids(cleaned, order, "case_stg_id", start=first_id, num_partitions=num_partitions)
 
 
 def export_year_report(feed: DataFrame, years: Iterable[int] = LOAD_YEARS) -> DataFrame:
