@@ -437,3 +437,84 @@ def duplicate_case_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     from civicmart.plans import current_cases
 
     return current_cases.duplicate_case_roots(_latest_cases(spark, source_dir))
+
+
+# ---- incremental loads ------------------------------------------------------
+
+NEW_EXPORT_YEAR = 2025
+
+
+def _base_and_new(spark: SparkSession, source_dir: str, year: int):
+    """A stage of the years before ``year`` with its dimensions, then ``year``
+    appended; returns (store, settings, base stage, appended rows)."""
+    from civicmart.plans import incremental
+    from civicmart.sources.store import TableStore
+
+    settings = WarehouseSettings()
+    store = TableStore(spark, shared_location(spark, f"increment-{year}"))
+    feed = raw_tables(spark, source_dir).feed
+    base = incremental.load_stage(store, feed, range(min(settings.years), year), settings)
+    appended = incremental.append_stage_year(store, feed, year, settings)
+    return store, settings, base, appended
+
+
+def stage_append_year(spark: SparkSession, source_dir: str, year: int = NEW_EXPORT_YEAR) -> DataFrame:
+    """Append export ``year`` to a stage of the earlier years; the appended rows."""
+    _, _, _, appended = _base_and_new(spark, source_dir, year)
+    return appended
+
+
+def _merged_dimensions(spark: SparkSession, source_dir: str, year: int):
+    from civicmart.plans import dimensions, incremental
+
+    store, settings, base, appended = _base_and_new(spark, source_dir, year)
+    loc = incremental.replace_table(store, dimensions.dim_location(base, settings.city, settings.state), "dim_location", settings)
+    det = incremental.replace_table(store, dimensions.dim_request_detail(base), "dim_request_detail", settings)
+    src = incremental.replace_table(store, dimensions.dim_source(base), "dim_source", settings)
+    return store, settings, base, appended, loc, det, src
+
+
+def location_dimension_merge(spark: SparkSession, source_dir: str, year: int = NEW_EXPORT_YEAR) -> DataFrame:
+    from civicmart.plans import incremental
+
+    store, settings, _, appended, loc, _, _ = _merged_dimensions(spark, source_dir, year)
+    merged = incremental.merge_locations(loc, appended, settings.city, settings.state)
+    return incremental.replace_table(store, merged, "dim_location", settings)
+
+
+def request_detail_dimension_merge(spark: SparkSession, source_dir: str, year: int = NEW_EXPORT_YEAR) -> DataFrame:
+    from civicmart.plans import incremental
+
+    store, settings, _, appended, _, det, _ = _merged_dimensions(spark, source_dir, year)
+    merged = incremental.merge_request_details(det, appended)
+    return incremental.replace_table(store, merged, "dim_request_detail", settings)
+
+
+def fact_incremental_append(spark: SparkSession, source_dir: str, year: int = NEW_EXPORT_YEAR) -> DataFrame:
+    """Facts of the appended export year, appended into their open-year
+    partitions (earlier ones included) after the dimensions are merged."""
+    from civicmart.plans import facts, incremental
+    from civicmart.plans.warehouse import write_fact
+
+    store, settings, base, appended, loc, det, src = _merged_dimensions(spark, source_dir, year)
+    base_facts = facts.fact_requests(base, loc, det, src, settings.first_open, settings.end_open)
+    write_fact(store, base_facts, settings)
+    loc = incremental.replace_table(store, incremental.merge_locations(loc, appended, settings.city, settings.state),
+                                    "dim_location", settings)
+    det = incremental.replace_table(store, incremental.merge_request_details(det, appended), "dim_request_detail", settings)
+    src = incremental.replace_table(store, incremental.merge_sources(src, appended), "dim_source", settings)
+    new_facts = facts.fact_requests(appended, loc, det, src, settings.first_open, settings.end_open)
+    staged = f"fact_append/{year}"
+    store.overwrite(new_facts, staged)
+    added = store.read(staged)
+    write_fact(store, added, settings, mode="append")
+    return added
+
+
+def fact_year_reload(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
+    """Rebuild and replace the fact partition of open ``year`` only."""
+    from civicmart.plans import incremental
+
+    wh = warehouse_for(spark, source_dir)
+    rows = incremental.fact_year_rows(wh.stage, wh.dim_location, wh.dim_request_detail, wh.dim_source, year)
+    return incremental.reload_fact_year(wh.store, rows, year, WarehouseSettings())
