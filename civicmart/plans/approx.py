@@ -64,16 +64,16 @@ def approx_heavy_streets(stage: DataFrame, share: float = 0.01, max_tracked: int
     street at or above it and none well below it.
     """
     capacity = int(2 / share) + 1
-    total = stage.agg(F.count(F.lit(1)).alias("n"))
-    sketch = stage.where(F.col("location_street_name").isNotNull()).agg(
-        F.expr(f"approx_top_k(location_street_name, {capacity}, {max_tracked})").alias("top")
+    sketch = stage.agg(
+        F.expr(f"approx_top_k(location_street_name, {capacity}, {max_tracked})").alias("top"),
+        F.count(F.lit(1)).alias("n"),
     )
-    items = sketch.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("location_street_name"), F.col("t.count").cast("double").alias("approx_requests")
-    )
-    return items.crossJoin(total).where(F.col("approx_requests") >= F.lit(0.95 * share) * F.col("n")).select(
-        "location_street_name", "approx_requests"
+    items = sketch.select("n", F.explode("top").alias("t")).select(
+        "n", F.col("t.item").alias("location_street_name"), F.col("t.count").cast("double").alias("approx_requests")
     )
+    return items.where(
+        F.col("location_street_name").isNotNull() & (F.col("approx_requests") >= F.lit(0.95 * share) * F.col("n"))
+    ).select("location_street_name", "approx_requests")
 
 
 def sampled_sla_compliance(fact: DataFrame, dim_request_detail: DataFrame, seed: int, fraction: float = 0.01) -> DataFrame:

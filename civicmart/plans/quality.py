@@ -59,13 +59,10 @@ def load_reconciliation(stage: DataFrame, fact: DataFrame, first_open: dt.dateti
         F.count_if(o < F.lit(first_open).cast("timestamp_ntz")).alias(f"dropped_before_{first_open.year}"),
         F.count_if(o >= F.lit(end_open).cast("timestamp_ntz")).alias(f"dropped_after_{end_open.year - 1}"),
     )
-    fact_count = fact.agg(F.count(F.lit(1)).alias("fact"))
-    both = stage_counts.crossJoin(fact_count)
-    names = ["stage", "fact", "dropped_no_open_time", f"dropped_before_{first_open.year}",
-             f"dropped_after_{end_open.year - 1}"]
-    return _unpivot_counts(both, names, "item", "row_count").select(
-        "item", F.col("row_count").cast("bigint")
-    )
+    names = ["stage", "dropped_no_open_time", f"dropped_before_{first_open.year}", f"dropped_after_{end_open.year - 1}"]
+    stage_rows = _unpivot_counts(stage_counts, names, "item", "row_count")
+    fact_rows = fact.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("fact").alias("item"), "row_count")
+    return stage_rows.unionByName(fact_rows).select("item", F.col("row_count").cast("bigint"))
 
 
 def unknown_key_counts(fact: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civicmart.config import WarehouseSettings
 from civicmart.operators.audit import with_audit_columns, without_audit_columns
 from civicmart.plans import calendars, dimensions, facts, lookups
-from civicmart.plans.stage import STAGE_COLUMNS, export_year_report, stage_requests
+from civicmart.plans.stage import STAGE_COLUMNS, select_years, stage_requests
 from civicmart.sources.raw import RawTables
 from civicmart.sources.store import TableStore
 
@@ -99,8 +99,8 @@ def write_fact(store: TableStore, fact: DataFrame, settings: WarehouseSettings,
 
 def write_stage(store: TableStore, raw: RawTables, settings: WarehouseSettings) -> tuple[int, list[int]]:
     """Clean, number and write the stage table; returns its rows and missing years."""
-    report = export_year_report(raw.feed, settings.years).where("missing").select("export_year")
-    missing = sorted(r.export_year for r in report.collect())
+    present = {r.export_year for r in select_years(raw.feed, settings.years).groupBy("export_year").count().collect()}
+    missing = sorted(set(settings.years) - present)
     for year in missing:
         log.warning("export year %s has no lines", year)
     staged = stage_requests(raw.feed, settings.years)
