@@ -118,3 +118,20 @@ def test_upsert_job_against_pandas(spark):
         r = got[int(case)]
         assert r.case_status == w.case_status.strip().upper()
         assert r.last_extracted_at == w.extracted_at.to_pydatetime()
+
+
+def test_late_updates_independent_of_block_size(spark):
+    from civicmart.plans.current_cases import late_updates
+
+    folder = data_dir("sf0.01")
+    updates = jobs.raw_tables(spark, folder).updates
+    small = late_updates(updates, block_rows=7).drop("hours_behind")
+    whole = late_updates(updates, block_rows=1 << 30).drop("hours_behind")
+    assert sorted(small.collect()) == sorted(whole.collect())
+    pdf = updates.select("case_enquiry_id", "extracted_at").toPandas()
+    newest, late = {}, 0
+    for case, at in zip(pdf.case_enquiry_id, pdf.extracted_at):
+        if case in newest and newest[case] > at:
+            late += 1
+        newest[case] = max(newest.get(case, at), at)
+    assert whole.count() == late
