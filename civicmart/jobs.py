@@ -512,9 +512,15 @@ def fact_incremental_append(spark: SparkSession, source_dir: str, year: int = NE
 
 
 def fact_year_reload(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
-    """Rebuild and replace the fact partition of open ``year`` only."""
+    """Rebuild and replace the fact partition of open ``year`` only, in a copy
+    of the built fact (so readers of the built warehouse are not disturbed)."""
     from civicmart.plans import incremental
+    from civicmart.plans.warehouse import write_fact
+    from civicmart.sources.store import TableStore
 
     wh = warehouse_for(spark, source_dir)
+    settings = WarehouseSettings()
+    store = TableStore(spark, shared_location(spark, "fact-reload"))
+    write_fact(store, wh.fact, settings)
     rows = incremental.fact_year_rows(wh.stage, wh.dim_location, wh.dim_request_detail, wh.dim_source, year)
-    return incremental.reload_fact_year(wh.store, rows, year, WarehouseSettings())
+    return incremental.reload_fact_year(store, rows, year, settings)
