@@ -397,13 +397,24 @@ def location_hotspot_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     return models.location_hotspot_clusters(wh.fact, wh.dim_location)
 
 
+_latest: dict[tuple, str] = {}
+
+
 def _latest_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current-case table built from ``source_dir`` in this session,
+    written once and reused by the jobs that start from it."""
     from civicmart.plans import current_cases
     from civicmart.sources.store import TableStore
 
-    store = TableStore(spark, shared_location(spark, "current-cases"))
-    store.overwrite(current_cases.stage_latest_case(raw_tables(spark, source_dir).feed), "stage_latest_case")
-    return store.read("stage_latest_case")
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), _source_signature(source_dir))
+    with _lock:
+        root = _latest.get(key)
+        if root is None:
+            root = shared_location(spark, "current-cases")
+            store = TableStore(spark, root)
+            store.overwrite(current_cases.stage_latest_case(raw_tables(spark, source_dir).feed), "stage_latest_case")
+            _latest[key] = root
+    return TableStore(spark, root).read("stage_latest_case")
 
 
 def stage_latest_case(spark: SparkSession, source_dir: str) -> DataFrame:
