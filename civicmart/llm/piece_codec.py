@@ -261,8 +261,13 @@ def read_model(model_file: str | None = None) -> bytes:
         return file.read()
 
 
-def document_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
-    """Every document's piece ids, their number, and the text decoded from them."""
+def texts_in_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """(doc_id, piece_ids, text, n_pieces) for every row of ``docs``, the text being
+    the one decoded from the pieces."""
     model = read_model(model_file)
-    pieces = encode_texts(read_table(spark, source_dir, "documents"), model)
-    return decode_pieces(pieces, model).withColumn("n_pieces", F.size("piece_ids"))
+    return decode_pieces(encode_texts(docs, model), model).withColumn("n_pieces", F.size("piece_ids"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids and decoded text of all documents."""
+    return texts_in_pieces(read_table(spark, source_dir, "documents"), model_file)
