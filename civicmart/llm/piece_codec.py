@@ -32,7 +32,7 @@ from civicmart.llm.tables import read_table, stored
 
 LONG_TEXT = 1 << 16
 CHUNK_CHARS = 1 << 13
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 SPACE = "▁"  # how pieces write a space
 _NO_PATH = -np.inf
 

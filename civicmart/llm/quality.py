@@ -30,7 +30,7 @@ TRAINING_DOCUMENTS = 8_000
 FEATURES = 512
 MAX_FALSE_ALARMS = 0.002
 MIN_QUALITY = 0.5
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 
 def _votes() -> dict[str, Column]:

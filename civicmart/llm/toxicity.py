@@ -33,7 +33,7 @@ BEGINNINGS = (4, 5, 6)  # letters of a word that are a term of their own
 NEIGHBOURS = 15
 BLOCK = 64
 TOXIC_FROM = 0.7
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 
 def word_terms(word: bytes) -> list[str]:
