@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-DIGITS = r"^[0-9]+$"
-DIGITS_WITH_FRACTION = r"^([0-9]+)(\.[0-9]*)?$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+DIGITS = r"^[0-9]+\z"
+DIGITS_WITH_FRACTION = r"^([0-9]+)(\.[0-9]*)?\z"
 
 
 def parse_timestamp(c: Column) -> Column:

@@ -329,7 +329,8 @@ def feed_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFram
     quarantined = flags.select(*feed.columns, rule_list.alias("rules")).where(F.size("rules") > 0)
     store = TableStore(spark, shared_location(spark, "quarantine"))
     store.overwrite(quarantined, "feed_quarantine", partition_by=("export_year",))
-    lines = store.read("feed_quarantine")
+    # a clean feed leaves no file, so the columns are stated
+    lines = spark.read.schema(quarantined.schema).parquet(store.path("feed_quarantine"))
     return (
         lines.select("case_enquiry_id", "export_year", F.explode("rules").alias("rule"))
         .groupBy("case_enquiry_id", "export_year", "rule")
@@ -393,8 +394,7 @@ def resolution_hours_regressor(spark: SparkSession, source_dir: str) -> DataFram
 def location_hotspot_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     from civicmart.plans import models
 
-    wh = warehouse_for(spark, source_dir)
-    return models.location_hotspot_clusters(wh.fact, wh.dim_location)
+    return models.location_hotspot_clusters(warehouse_for(spark, source_dir).stage)
 
 
 _latest: dict[tuple, str] = {}

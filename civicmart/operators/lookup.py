@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions at or below this many rows are broadcast to the lookup's tasks.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when the dimension's known row count is within ``limit``.
-
-    Without a known count (or above the limit) Spark decides from its own size
-    estimates, and adaptive execution can still switch to a broadcast at run
-    time or split a skewed shuffle partition.
-    """
-    if rows is not None and rows <= limit:
-        return F.broadcast(dim)
-    return dim
-
 
 def lookup_key(
     facts: DataFrame,

@@ -19,10 +19,11 @@ def approx_distinct_streets_by_neighborhood(stage: DataFrame, lg_k: int = 14) ->
 
     With 2^14 registers the relative error is about 0.8%; below a few hundred
     values the sketch holds the hashed values themselves, so rounding its
-    estimate gives the exact count.
+    estimate gives the exact count.  Sketches skip empty strings, so every street
+    is counted behind a fixed letter.
     """
     return stage.groupBy("neighborhood").agg(
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("location_street_name"), lg_k))).cast("double").alias(
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("s"), F.col("location_street_name")), lg_k))).cast("double").alias(
             "approx_streets"
         )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions import date_key, street_parts, time_key
-from civicmart.operators import broadcast_if_small, lookup_key
+from civicmart.operators import lookup_key
 from civicmart.plans.dimensions import REQUEST_DETAIL_TUPLE
 
 FACT_COLUMNS = (
@@ -72,16 +72,12 @@ def attach_keys(
     dim_location: DataFrame,
     dim_request_detail: DataFrame,
     dim_source: DataFrame,
-    row_counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Look up the three dimension keys.  The unknown rows (key -1) are left out
-    of each lookup, so a real value reading ``UNKNOWN`` keeps its own key."""
-    counts = row_counts or {}
-    detail = broadcast_if_small(
-        dim_request_detail.where(F.col("request_dtl_key") != -1).select(
-            "request_dtl_key", *[F.col(c).alias(f"d_{c}") for c in REQUEST_DETAIL_TUPLE]
-        ),
-        counts.get("dim_request_detail"),
+    of each lookup, so a real value reading ``UNKNOWN`` keeps its own key.  Spark
+    broadcasts a dimension or shuffles by its size in bytes."""
+    detail = dim_request_detail.where(F.col("request_dtl_key") != -1).select(
+        "request_dtl_key", *[F.col(c).alias(f"d_{c}") for c in REQUEST_DETAIL_TUPLE]
     )
     facts = lookup_key(
         base,
@@ -89,20 +85,14 @@ def attach_keys(
         _all_equal([(base[c], detail[f"d_{c}"]) for c in REQUEST_DETAIL_TUPLE]),
         "request_dtl_key",
     )
-    source = broadcast_if_small(
-        dim_source.where(F.col("source_key") != -1).select("source_key", F.col("source").alias("s_source")),
-        counts.get("dim_source"),
-    )
+    source = dim_source.where(F.col("source_key") != -1).select("source_key", F.col("source").alias("s_source"))
     facts = lookup_key(facts, source, facts["source"] == source["s_source"], "source_key")
-    place = broadcast_if_small(
-        dim_location.where(F.col("location_key") != -1).select(
-            "location_key",
-            F.col("street_name1").alias("l_street1"),
-            F.col("street_name2").alias("l_street2"),
-            F.col("neighborhood").alias("l_neighborhood"),
-            F.col("zipcode").alias("l_zipcode"),
-        ),
-        counts.get("dim_location"),
+    place = dim_location.where(F.col("location_key") != -1).select(
+        "location_key",
+        F.col("street_name1").alias("l_street1"),
+        F.col("street_name2").alias("l_street2"),
+        F.col("neighborhood").alias("l_neighborhood"),
+        F.col("zipcode").alias("l_zipcode"),
     )
     condition = (
         (facts["lk_street1"] == place["l_street1"])
@@ -131,11 +121,10 @@ def fact_requests(
     dim_source: DataFrame,
     first_open: dt.datetime,
     end_open: dt.datetime,
-    row_counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Fact rows for stage rows opened in [first_open, end_open)."""
     return attach_keys(
-        fact_base(stage, first_open, end_open), dim_location, dim_request_detail, dim_source, row_counts
+        fact_base(stage, first_open, end_open), dim_location, dim_request_detail, dim_source
     )
 
 

@@ -131,7 +131,7 @@ def district_code_coverage(
         .groupBy("lookup", "code")
         .agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
     )
-    as_int = F.when(F.col("code").rlike(r"^[0-9]+$"), F.col("code").try_cast("int"))
+    as_int = F.when(F.col("code").rlike(r"^[0-9]+\z"), F.col("code").try_cast("int"))
     listed = (
         police.select(F.lit("police").alias("l_lookup"), F.col("police_district").cast("string").alias("l_text"),
                       F.lit(None).cast("int").alias("l_num"))
@@ -312,7 +312,7 @@ def feed_rule_flags(feed: DataFrame, first_open: dt.datetime, end_open: dt.datet
         ).alias("open_dt_out_of_range"),
         F.coalesce(closed < opened, F.lit(False)).alias("closed_before_open"),
         (_coordinate_invalid(F.col("latitude")) | _coordinate_invalid(F.col("longitude"))).alias("coordinate_invalid"),
-        (~F.coalesce(F.trim(F.col("case_enquiry_id")).rlike(r"^[0-9]{1,18}$"), F.lit(False))).alias(
+        (~F.coalesce(F.trim(F.col("case_enquiry_id")).rlike(r"^[0-9]{1,18}\z"), F.lit(False))).alias(
             "case_id_invalid"
         ),
     )

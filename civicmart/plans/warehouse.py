@@ -142,7 +142,7 @@ def build_warehouse(
 
     fact = facts.fact_requests(
         stage, wh.dim_location, wh.dim_request_detail, wh.dim_source,
-        settings.first_open, settings.end_open, wh.row_counts,
+        settings.first_open, settings.end_open,
     )
     write_fact(store, fact, settings)
     wh.row_counts["fact_requests"] = store.read("fact_requests").count()

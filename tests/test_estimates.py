@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from civicmart import jobs
+from civicmart.plans import approx
 from tests.conftest import data_dir
 
 
@@ -84,3 +85,8 @@ def test_sample_is_repeatable_and_near_one_percent(spark):
     facts = jobs.fact_request_load(spark, folder).count()
     sampled = sum(v[0] for v in a.values())
     assert abs(sampled - 0.01 * facts) <= 5 * math.sqrt(0.01 * facts)
+
+
+def test_blank_street_counts_as_a_street(spark):
+    rows = spark.createDataFrame([("A", ""), ("A", "1 Oak St"), ("A", "2 Elm St"), ("A", None)], "neighborhood string, location_street_name string")
+    assert approx.approx_distinct_streets_by_neighborhood(rows).first()["approx_streets"] == 3.0

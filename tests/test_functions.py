@@ -7,6 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from civicmart.functions import parse
+
 from civicmart.functions import (
     date_key,
     first_digit_run_int,
@@ -90,3 +92,11 @@ def test_exact_rounding(spark):
     assert got == [14.38, 33.33, 66.67, 0.0, -12.5, None]
     means = [r[0] for r in df.select(rounded_mean("a", "b")).collect()]
     assert means == [0.14, 0.33, 0.67, 0.0, -0.13, None]
+
+
+def test_a_final_line_break_is_not_accepted(spark):
+    row = spark.createDataFrame([("12\n", "2020-01-01 00:00:00\n")], "n string, t string").select(
+        parse.parse_case_id(F.col("n")).alias("a"), parse.parse_int_code(F.col("n")).alias("b"),
+        parse.zero_pad_zip(F.col("n")).alias("c"), parse.parse_timestamp(F.col("t")).alias("d"),
+    ).first()
+    assert tuple(row) == (None, None, None, None)

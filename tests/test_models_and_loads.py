@@ -33,12 +33,8 @@ def test_regressor_beats_overall_median(spark):
 def test_hotspots_cover_all_placed_requests(spark):
     folder = data_dir("sf0.01")
     clusters = jobs.location_hotspot_clusters(spark, folder).collect()
-    wh = jobs.warehouse_for(spark, folder)
-    placed = (
-        wh.fact.where(F.col("location_key") != -1)
-        .join(wh.dim_location.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()), "location_key")
-        .count()
-    )
+    stage = jobs.warehouse_for(spark, folder).stage
+    placed = stage.where("latitude between -90 and 90 and longitude between -180 and 180").count()
     assert sum(c.requests for c in clusters) == placed
     assert 1 <= len(clusters) <= 12
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from civicmart import jobs
 from civicmart.config import WarehouseSettings
-from civicmart.operators import lookup as lookup_module
 from civicmart.plans import facts
 from civicmart.plans.stage import stage_requests
 from tests.conftest import data_dir
@@ -16,17 +15,16 @@ def test_stage_ids_do_not_depend_on_input_partitioning(spark):
     b = stage_requests(feed.repartition(11, "source"), num_partitions=5)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
-def test_fact_without_broadcast_equals_broadcast(spark, monkeypatch):
+def test_fact_without_broadcast_equals_broadcast(spark):
     folder = data_dir("odd")
     wh = jobs.warehouse_for(spark, folder)
     s = WarehouseSettings()
     hinted = facts.fact_requests(wh.stage, wh.dim_location, wh.dim_request_detail, wh.dim_source,
-                                 s.first_open, s.end_open, wh.row_counts)
-    monkeypatch.setattr(lookup_module, "BROADCAST_ROW_LIMIT", 0)
+                                 s.first_open, s.end_open)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = facts.fact_requests(wh.stage, wh.dim_location, wh.dim_request_detail, wh.dim_source,
-                                       s.first_open, s.end_open, {k: 10**9 for k in wh.row_counts})
+                                       s.first_open, s.end_open)
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
         assert shuffled.exceptAll(hinted).count() == 0 and hinted.exceptAll(shuffled).count() == 0
