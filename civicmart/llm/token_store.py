@@ -33,7 +33,7 @@ from civicmart.llm.tables import read_table, stored
 
 END_ID = 1
 KEYS_PER_BUCKET = 1 << 16
-CACHED_WORDS = 100_000
+CACHED_WORDS = 500_000
 
 # A word of Latin letters, perhaps followed by punctuation: it is lower-cased and
 # cut the same way with or without the tokenizer's own normaliser.
