@@ -1,63 +1,60 @@
 """One entry point per job, each taking ``(spark, source_dir)``.
 
-``source_dir`` holds the raw tables as ``<name>.parquet``.  Reports run over a
-warehouse built from that folder; within one session the build is done once per
-folder and reused, like a warehouse loaded once and queried many times.  The
-build goes to a fresh folder under ``spark.checkpoint.dir``.
+``source_dir`` holds the raw tables as ``<name>.parquet``.  Reports and load
+steps run over a warehouse of that folder; within one session each table is built
+when a job first needs it and then reused.  The tables go to a fresh folder under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicmart.config import WarehouseSettings, shared_location
 from civicmart.plans import analytics
-from civicmart.plans.warehouse import Warehouse, build_warehouse
-from civicmart.sources.raw import RawTables, read_raw_tables, table_path
+from civicmart.plans.warehouse import Warehouse
+from civicmart.sources.raw import RawTables
+from civicmart.sources.store import TableStore
 
-_built: dict[tuple, Warehouse] = {}
+log = logging.getLogger(__name__)
+
+_warehouses: dict[tuple, Warehouse] = {}
 _lock = threading.Lock()
 
 
-def _source_signature(source_dir: str) -> tuple:
-    sig = []
-    for name in ("request_feed", "police_district_list", "fire_district_list",
-                 "works_district_list", "council_district_list"):
-        path = table_path(source_dir, name)
-        try:
-            st = os.stat(path)
-            sig.append((name, st.st_size, int(st.st_mtime)))
-        except OSError:
-            sig.append((name, None, None))
-    return tuple(sig)
+def _source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """The application, the folder, and the size, file count and time of each raw
+    table, asked of the file system that holds them."""
+    source = TableStore(spark, source_dir)
+    tables = [f"{name}.parquet" for name in (
+        "request_feed", "police_district_list", "fire_district_list", "works_district_list", "council_district_list"
+    )]
+    return (spark.sparkContext.applicationId, source.root, *[source.state(name) for name in tables])
 
 
 def raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
-    return read_raw_tables(spark, source_dir)
+    return RawTables(spark, source_dir)
 
 
-def warehouse_for(spark: SparkSession, source_dir: str, settings: WarehouseSettings | None = None) -> Warehouse:
-    """The warehouse built from ``source_dir`` in this session, building it on
-    first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), _source_signature(source_dir))
+def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
+    """This session's warehouse over ``source_dir``; it builds a table when a job
+    first needs it."""
+    key = _source_state(spark, source_dir)
     with _lock:
-        wh = _built.get(key)
-        if wh is None:
-            root = shared_location(spark, "warehouse")
-            wh = build_warehouse(spark, read_raw_tables(spark, source_dir), root, settings)
-            _built[key] = wh
-        return wh
+        if key not in _warehouses:
+            _warehouses[key] = Warehouse(TableStore(spark, shared_location(spark, "warehouse")), raw_tables(spark, source_dir))
+        return _warehouses[key]
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build all twelve tables into a fresh folder; one row per table with its count."""
-    root = shared_location(spark, "warehouse")
-    wh = build_warehouse(spark, read_raw_tables(spark, source_dir), root)
-    return wh.counts_frame()
+    wh = Warehouse(TableStore(spark, shared_location(spark, "warehouse")), raw_tables(spark, source_dir))
+    return spark.createDataFrame(list(wh.row_counts().items()), "table_name string, row_count bigint")
 
 
 # ---- analytic reports -------------------------------------------------------
@@ -177,6 +174,15 @@ def repeat_requests_same_location(spark: SparkSession, source_dir: str) -> DataF
     return analytics.repeat_requests_same_location(wh.fact, wh.dim_request_detail)
 
 
+def request_wide_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the flat request table for dashboards, partitioned by open year, and return it."""
+    wh = warehouse_for(spark, source_dir)
+    wide = analytics.wide_requests(wh.fact, wh.dim_location, wh.dim_request_detail, wh.dim_source, wh.dim_date)
+    store = TableStore(spark, shared_location(spark, "wide-export"))
+    store.overwrite(wide.hint("rebalance", F.col("open_year")), "request_wide", partition_by=("open_year",))
+    return store.read("request_wide").drop("open_year")
+
+
 # ---- load steps -------------------------------------------------------------
 
 def stage_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,8 +221,6 @@ def fact_request_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def street_intersection_parse(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from civicmart.functions import street_parts
 
     streets = warehouse_for(spark, source_dir).stage.select("location_street_name").distinct()
@@ -314,11 +318,8 @@ def feed_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFram
     """Write lines breaking a rule to a quarantine table (whole, with their
     rules) and return the count of breaking lines per case, year and rule.  The
     feed itself is not changed; staging reads all lines."""
-    from pyspark.sql import functions as F
-
     from civicmart.plans import quality
     from civicmart.plans.stage import select_years
-    from civicmart.sources.store import TableStore
 
     s = WarehouseSettings()
     feed = select_years(raw_tables(spark, source_dir).feed, s.years)
@@ -329,10 +330,8 @@ def feed_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFram
     quarantined = flags.select(*feed.columns, rule_list.alias("rules")).where(F.size("rules") > 0)
     store = TableStore(spark, shared_location(spark, "quarantine"))
     store.overwrite(quarantined, "feed_quarantine", partition_by=("export_year",))
-    # a clean feed leaves no file, so the columns are stated
-    lines = spark.read.schema(quarantined.schema).parquet(store.path("feed_quarantine"))
     return (
-        lines.select("case_enquiry_id", "export_year", F.explode("rules").alias("rule"))
+        store.read("feed_quarantine").select("case_enquiry_id", "export_year", F.explode("rules").alias("rule"))
         .groupBy("case_enquiry_id", "export_year", "rule")
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     )
@@ -404,15 +403,15 @@ def _latest_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current-case table built from ``source_dir`` in this session,
     written once and reused by the jobs that start from it."""
     from civicmart.plans import current_cases
-    from civicmart.sources.store import TableStore
 
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), _source_signature(source_dir))
+    key = _source_state(spark, source_dir)
+    stage = warehouse_for(spark, source_dir).stage_with_export_year
     with _lock:
         root = _latest.get(key)
         if root is None:
             root = shared_location(spark, "current-cases")
             store = TableStore(spark, root)
-            store.overwrite(current_cases.stage_latest_case(raw_tables(spark, source_dir).feed), "stage_latest_case")
+            store.overwrite(current_cases.stage_latest_case(stage), "stage_latest_case")
             _latest[key] = root
     return TableStore(spark, root).read("stage_latest_case")
 
@@ -426,7 +425,6 @@ def case_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the case updates into the current-case table; rejects (unknown
     case numbers) are written beside it."""
     from civicmart.plans import current_cases
-    from civicmart.sources.store import TableStore
 
     latest = _latest_cases(spark, source_dir)
     store = TableStore(spark, shared_location(spark, "case-updates"))
@@ -459,7 +457,6 @@ def _base_and_new(spark: SparkSession, source_dir: str, year: int):
     """A stage of the years before ``year`` with its dimensions, then ``year``
     appended; returns (store, settings, base stage, appended rows)."""
     from civicmart.plans import incremental
-    from civicmart.sources.store import TableStore
 
     settings = WarehouseSettings()
     store = TableStore(spark, shared_location(spark, f"increment-{year}"))
@@ -514,6 +511,7 @@ def fact_incremental_append(spark: SparkSession, source_dir: str, year: int = NE
                                     "dim_location", settings)
     det = incremental.replace_table(store, incremental.merge_request_details(det, appended), "dim_request_detail", settings)
     src = incremental.replace_table(store, incremental.merge_sources(src, appended), "dim_source", settings)
+    log.info("facts left out: %s", facts.dropped_rows(appended, settings.first_open, settings.end_open).first().asDict())
     new_facts = facts.fact_requests(appended, loc, det, src, settings.first_open, settings.end_open)
     staged = f"fact_append/{year}"
     store.overwrite(new_facts, staged)
@@ -523,15 +521,11 @@ def fact_incremental_append(spark: SparkSession, source_dir: str, year: int = NE
 
 
 def fact_year_reload(spark: SparkSession, source_dir: str, year: int = 2020) -> DataFrame:
-    """Rebuild and replace the fact partition of open ``year`` only, in a copy
-    of the built fact (so readers of the built warehouse are not disturbed)."""
+    """Rebuild the facts opened in ``year`` from the current stage and dimensions and
+    replace that partition of the fact; other years' files stay."""
     from civicmart.plans import incremental
-    from civicmart.plans.warehouse import write_fact
-    from civicmart.sources.store import TableStore
 
     wh = warehouse_for(spark, source_dir)
-    settings = WarehouseSettings()
-    store = TableStore(spark, shared_location(spark, "fact-reload"))
-    write_fact(store, wh.fact, settings)
+    wh.stored("fact_requests")
     rows = incremental.fact_year_rows(wh.stage, wh.dim_location, wh.dim_request_detail, wh.dim_source, year)
-    return incremental.reload_fact_year(store, rows, year, settings)
+    return incremental.reload_fact_year(wh.store, rows, year, wh.settings)

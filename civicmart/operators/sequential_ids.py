@@ -21,12 +21,17 @@ from civicmart.config import checkpoint_root
 
 _PID = "__seq_partition"
 _POS = "__seq_position"
+# Rows are dealt into parts of about this many bytes, by Spark's estimate of their size.
+PARTITION_BYTES = 256 << 20
+MOST_PARTITIONS = 100_000
 
 
 def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(least, min(size // PARTITION_BYTES, MOST_PARTITIONS))
 
 
 def with_sequential_ids(

@@ -366,40 +366,40 @@ WEEK_SECONDS = 7 * 86400
 def repeat_requests_same_location(fact: DataFrame, dim_request_detail: DataFrame) -> DataFrame:
     """Facts repeating a request of the same type at the same place within a week.
 
-    A fact repeats when some earlier fact (earlier open time, or the same time
-    and a smaller id) at the same place and type lies at most seven days
-    before it; it suffices to look at the nearest earlier one.  To keep one
-    busy place from becoming one huge window partition, facts are windowed per
-    (place, type, week bucket); the first fact of a bucket compares with the
-    latest open time of the previous bucket, a small per-bucket aggregate.
-    Facts without a place (-1) never repeat and skip the window.
+    A fact repeats when an earlier one (or one of the same time and a smaller id)
+    at the same place and type lies at most seven days before it.  Within one
+    seven-day bucket that holds for every fact but the first, and for the
+    first when the bucket before ends at most seven days earlier.  So the count, first
+    and last time of each (place, type, bucket) are enough, and a busy place is
+    reduced before any shuffle.  Facts without a place (-1) never repeat.
     """
     types = dim_request_detail.select("request_dtl_key", "type")
-    typed = fact.select("request_id", "location_key", "open_date", "request_dtl_key").join(
-        types, "request_dtl_key"
-    )
     secs = elapsed_seconds(F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("open_date"))
-    placed = typed.where(F.col("location_key") != -1).withColumn("t", secs).withColumn(
-        "bucket", F.floor(F.col("t") / WEEK_SECONDS)
-    )
-    w = Window.partitionBy("location_key", "type", "bucket").orderBy("t", "request_id")
-    within = placed.withColumn("prev_t", F.lag("t").over(w))
-    last_in_bucket = placed.groupBy("location_key", "type", "bucket").agg(F.max("t").alias("bucket_last_t"))
-    prior = last_in_bucket.select(
-        "location_key", "type", (F.col("bucket") + 1).alias("bucket"), "bucket_last_t"
-    )
-    flagged = within.join(prior, ["location_key", "type", "bucket"], "left").select(
-        "type",
-        (
-            (F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") <= WEEK_SECONDS))
-            | (F.col("prev_t").isNull() & F.col("bucket_last_t").isNotNull()
-               & (F.col("t") - F.col("bucket_last_t") <= WEEK_SECONDS))
-        ).alias("is_repeat"),
-    )
-    unplaced = typed.where(F.col("location_key") == -1).select("type", F.lit(False).alias("is_repeat"))
+    typed = fact.select("location_key", "request_dtl_key", secs.alias("t")).join(types, "request_dtl_key")
+    weeks = typed.groupBy("location_key", "type", F.floor(F.col("t") / WEEK_SECONDS).alias("bucket")).agg(
+        _count().alias("n"), F.min("t").alias("first_t"), F.max("t").alias("last_t")
+    )
+    before = weeks.select("location_key", "type", (F.col("bucket") + 1).alias("bucket"), F.col("last_t").alias("before_t"))
+    first_repeats = F.coalesce(F.col("first_t") - F.col("before_t") <= WEEK_SECONDS, F.lit(False)).cast("int")
+    repeats = F.when(F.col("location_key") == -1, 0).otherwise(F.col("n") - 1 + first_repeats)
     return (
-        flagged.unionByName(unplaced)
+        weeks.join(before, ["location_key", "type", "bucket"], "left")
         .groupBy("type")
-        .agg(_count().cast("bigint").alias("total_requests"), F.count_if("is_repeat").cast("bigint").alias("repeats"))
+        .agg(F.sum("n").cast("bigint").alias("total_requests"), F.sum(repeats).cast("bigint").alias("repeats"))
         .orderBy("type")
     )
+
+
+def wide_requests(fact: DataFrame, dim_location: DataFrame, dim_request_detail: DataFrame, dim_source: DataFrame,
+                  dim_date: DataFrame) -> DataFrame:
+    """One flat row per fact with the attributes that dashboards filter and group by."""
+    return (
+        fact.join(dim_request_detail.select("request_dtl_key", "reason", "type", "department"), "request_dtl_key")
+        .join(dim_location.select("location_key", "neighborhood", "street_name1"), "location_key")
+        .join(dim_source, "source_key")
+        .join(dim_date.select(F.col("date_key").alias("open_date_key"), F.col("day_of_week").alias("open_day_of_week")), "open_date_key")
+        .select(
+            "request_id", "open_date", "closed_date", "case_status", "on_time", "reason", "type", "department",
+            "neighborhood", "street_name1", "source", "open_day_of_week", "open_year",
+        )
+    )

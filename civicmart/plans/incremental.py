@@ -35,10 +35,10 @@ def loaded_years(store: TableStore) -> set[int]:
 def load_stage(store: TableStore, feed: DataFrame, years: Iterable[int], settings: WarehouseSettings) -> DataFrame:
     """Write a fresh stage of ``years`` and record which years it holds."""
     years = list(years)
-    staged = stage_requests(feed, years)
-    store.overwrite(with_audit_columns(staged.select("case_stg_id", *STAGE_COLUMNS), settings.run), "stage")
+    staged = stage_requests(feed, years, keep=["export_year"])
+    store.overwrite(with_audit_columns(staged, settings.run), "stage", partition_by=("export_year",))
     _record_load(store, years, "overwrite")
-    return without_audit_columns(store.read("stage"))
+    return store.read("stage").select("case_stg_id", *STAGE_COLUMNS)
 
 
 def _record_load(store: TableStore, years: list[int], mode: str) -> None:
@@ -52,20 +52,18 @@ def _record_load(store: TableStore, years: list[int], mode: str) -> None:
 def append_stage_year(store: TableStore, feed: DataFrame, year: int, settings: WarehouseSettings) -> DataFrame:
     """Append export ``year`` to the stage, ids continuing after the largest.
 
-    Refuses a year already loaded, before writing anything.  Returns the
-    appended rows.
+    Refuses a year already loaded, before writing anything.  The year is a partition
+    of its own and counts as loaded once it is recorded, so after a stop the same
+    call replaces what was written.  Returns the appended rows.
     """
     if year in loaded_years(store):
         raise ValueError(f"export year {year} is already in the stage")
-    stage = without_audit_columns(store.read("stage"))
-    first_id = _max_key(stage, "case_stg_id") + 1
-    new_rows = stage_requests(feed, [year], first_id=first_id).select("case_stg_id", *STAGE_COLUMNS)
-    marker = f"appending/{year}"
-    store.overwrite(with_audit_columns(new_rows, settings.run), marker)
-    written = store.read(marker)
-    store.append(written, "stage")
+    stage = store.read("stage")
+    first_id = _max_key(stage.where(F.col("export_year") != year), "case_stg_id") + 1
+    new_rows = stage_requests(feed, [year], first_id=first_id, keep=["export_year"])
+    store.replace_partition(with_audit_columns(new_rows, settings.run), "stage", "export_year", year)
     _record_load(store, [year], "append")
-    return without_audit_columns(written)
+    return store.read("stage").where(F.col("export_year") == year).select("case_stg_id", *STAGE_COLUMNS)
 
 
 def merge_locations(existing: DataFrame, new_stage_rows: DataFrame, city: str, state: str) -> DataFrame:
@@ -104,12 +102,12 @@ def merge_sources(existing: DataFrame, new_stage_rows: DataFrame) -> DataFrame:
 
 
 def replace_table(store: TableStore, df: DataFrame, name: str, settings: WarehouseSettings) -> DataFrame:
-    """Write ``df`` as the new version of table ``name`` (a fresh folder, then
-    the name points at it), so reading the old version while writing is safe."""
-    versions = [v for v in store.list_names(f"{name}_versions") if v.startswith("v")]
-    nxt = f"{name}_versions/v{len(versions) + 1:06d}"
-    store.overwrite(with_audit_columns(df, settings.run), nxt)
-    return without_audit_columns(store.read(nxt))
+    """Make ``df``, which may be derived from table ``name``, that table's content.
+    The rows are written aside first, since a table cannot be read while it is replaced."""
+    aside = f"{name}_next"
+    store.overwrite(with_audit_columns(df, settings.run), aside)
+    store.overwrite(store.read(aside), name)
+    return without_audit_columns(store.read(name))
 
 
 def fact_year_rows(
@@ -124,8 +122,7 @@ def fact_year_rows(
 def reload_fact_year(store: TableStore, fact_rows: DataFrame, year: int, settings: WarehouseSettings,
                      name: str = "fact_requests") -> DataFrame:
     """Replace only partition ``open_year = year``; other years' files stay."""
-    rows = fact_rows.where(F.col("open_year") == year)
-    store.replace_partitions(with_audit_columns(rows, settings.run), name, ("open_year",))
+    store.replace_partition(with_audit_columns(fact_rows, settings.run), name, "open_year", year)
     return without_audit_columns(store.read(name)).where(F.col("open_year") == year)
 
 
@@ -140,8 +137,7 @@ def resumable_fact_load(store: TableStore, fact_rows: DataFrame, years: Iterable
     for year in years:
         if str(year) in done:
             continue
-        rows = fact_rows.where(F.col("open_year") == year)
-        store.replace_partitions(with_audit_columns(rows, settings.run), name, ("open_year",))
+        store.replace_partition(with_audit_columns(fact_rows, settings.run), name, "open_year", year)
         store.write_marker(f"{name}_progress/{year}", "complete")
         written.append(year)
     return written

@@ -1,13 +1,16 @@
-"""The whole load: raw exports and district lists to the twelve warehouse tables.
+"""The load: raw exports and district lists to the twelve warehouse tables.
 
-Stage is cleaned and numbered once, written, and every later step reads the
-written table, so a lost executor never recomputes the cleaning and the plan
-of each step stays short.
+Each table has one step, which reads the raw tables or tables written before it.
+A warehouse runs a step when its table is first asked for, and writes the result,
+so a job builds what it needs and nothing else, a lost executor never recomputes
+the cleaning, and the plan of each step stays short.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,36 +19,51 @@ from pyspark.sql import functions as F
 from civicmart.config import WarehouseSettings
 from civicmart.operators.audit import with_audit_columns, without_audit_columns
 from civicmart.plans import calendars, dimensions, facts, lookups
-from civicmart.plans.stage import STAGE_COLUMNS, select_years, stage_requests
+from civicmart.plans.stage import select_years, stage_requests
 from civicmart.sources.raw import RawTables
 from civicmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-TABLE_NAMES = (
-    "stage", "police_districts", "fire_districts", "public_works_districts",
-    "council_districts", "electoral_divisions", "dim_date", "dim_time", "dim_location",
-    "dim_request_detail", "dim_source", "fact_requests",
-)
-
 
 @dataclass
 class Warehouse:
-    """The tables of one built warehouse, read back from storage (audit columns
-    dropped), with the row counts written."""
+    """The tables of one warehouse.
+
+    With ``raw`` tables, a table that this object has not built yet is built when
+    it is first read.  Without them, the tables are those written earlier.
+    """
 
     store: TableStore
-    row_counts: dict[str, int] = field(default_factory=dict)
-    dropped: dict[str, int] = field(default_factory=dict)
-    missing_years: list[int] = field(default_factory=list)
+    raw: RawTables | None = None
+    settings: WarehouseSettings = field(default_factory=WarehouseSettings)
+    _built: set[str] = field(default_factory=set)
+    _lock: threading.RLock = field(default_factory=threading.RLock)
+
+    def stored(self, name: str) -> DataFrame:
+        """A table as written, audit columns included."""
+        with self._lock:
+            if self.raw is not None and name not in self._built:
+                rows = TABLE_STEPS[name](self)
+                if name == "fact_requests":
+                    write_fact(self.store, rows, self.settings)
+                else:
+                    self.store.overwrite(with_audit_columns(rows, self.settings.run), name)
+                self._built.add(name)
+        return self.store.read(name)
 
     def table(self, name: str) -> DataFrame:
-        return without_audit_columns(self.store.read(name))
+        rows = without_audit_columns(self.stored(name))
+        return rows.drop("export_year") if name == "stage" else rows
 
     @property
     def stage(self) -> DataFrame:
         return self.table("stage")
 
+    @property
+    def stage_with_export_year(self) -> DataFrame:
+        return without_audit_columns(self.stored("stage"))
+
     @property
     def fact(self) -> DataFrame:
         return self.table("fact_requests")
@@ -70,93 +88,62 @@ class Warehouse:
     def dim_time(self) -> DataFrame:
         return self.table("dim_time")
 
-    def counts_frame(self) -> DataFrame:
-        spark = self.store.spark
-        return spark.createDataFrame(
-            [(n, int(self.row_counts[n])) for n in TABLE_NAMES if n in self.row_counts],
-            "table_name string, row_count bigint",
-        )
+    def row_counts(self) -> dict[str, int]:
+        return {name: self.stored(name).count() for name in TABLE_NAMES}
+
+    def clear(self) -> None:
+        """Remove the rows of all tables and keep their columns."""
+        for name in TABLE_NAMES:
+            self.stored(name)
+            self.store.clear(name)
 
 
-def _write(store: TableStore, df: DataFrame, name: str, settings: WarehouseSettings, **kw) -> int:
-    store.overwrite(with_audit_columns(df, settings.run), name, **kw)
-    return store.read(name).count()
+def _stage_rows(wh: Warehouse) -> DataFrame:
+    years = wh.settings.years
+    present = {r.export_year for r in select_years(wh.raw.feed, years).select("export_year").distinct().collect()}
+    for year in sorted(set(years) - present):
+        log.warning("export year %s has no lines", year)
+    return stage_requests(wh.raw.feed, years, keep=["export_year"])
+
+
+def _fact_rows(wh: Warehouse) -> DataFrame:
+    s = wh.settings
+    log.info("facts left out: %s", facts.dropped_rows(wh.stage, s.first_open, s.end_open).first().asDict())
+    return facts.fact_requests(
+        wh.stage, wh.dim_location, wh.dim_request_detail, wh.dim_source, s.first_open, s.end_open
+    )
+
+
+TABLE_STEPS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "stage": _stage_rows,
+    "police_districts": lambda wh: lookups.police_districts(wh.raw.police),
+    "fire_districts": lambda wh: lookups.fire_districts(wh.raw.fire),
+    "public_works_districts": lambda wh: lookups.public_works_districts(wh.raw.works),
+    "council_districts": lambda wh: lookups.council_districts(wh.raw.council),
+    "electoral_divisions": lambda wh: lookups.electoral_divisions(wh.stage),
+    "dim_date": lambda wh: calendars.dim_date(wh.store.spark, wh.settings.calendar_start, wh.settings.calendar_end),
+    "dim_time": lambda wh: calendars.dim_time(wh.store.spark),
+    "dim_location": lambda wh: dimensions.dim_location(wh.stage, wh.settings.city, wh.settings.state),
+    "dim_request_detail": lambda wh: dimensions.dim_request_detail(wh.stage),
+    "dim_source": lambda wh: dimensions.dim_source(wh.stage),
+    "fact_requests": _fact_rows,
+}
+TABLE_NAMES = tuple(TABLE_STEPS)
 
 
 def write_fact(store: TableStore, fact: DataFrame, settings: WarehouseSettings, name: str = "fact_requests",
                mode: str = "overwrite") -> None:
-    """Write facts partitioned by open year, clustered by open time inside each
-    year so that files carry tight open-date ranges for pruning."""
-    laid_out = fact.repartitionByRange("open_year", "open_date", "request_id")
-    stamped = with_audit_columns(laid_out, settings.run)
-    if mode == "overwrite":
-        store.overwrite(stamped, name, partition_by=("open_year",))
-    elif mode == "append":
-        store.append(stamped, name, partition_by=("open_year",))
-    else:
-        store.replace_partitions(stamped, name, partition_by=("open_year",))
-
-
-def write_stage(store: TableStore, raw: RawTables, settings: WarehouseSettings) -> tuple[int, list[int]]:
-    """Clean, number and write the stage table; returns its rows and missing years."""
-    present = {r.export_year for r in select_years(raw.feed, settings.years).groupBy("export_year").count().collect()}
-    missing = sorted(set(settings.years) - present)
-    for year in missing:
-        log.warning("export year %s has no lines", year)
-    staged = stage_requests(raw.feed, settings.years)
-    rows = _write(store, staged.select("case_stg_id", *STAGE_COLUMNS), "stage", settings)
-    return rows, missing
-
-
-def build_warehouse(
-    spark: SparkSession, raw: RawTables, root: str, settings: WarehouseSettings | None = None
-) -> Warehouse:
-    """Build all twelve tables under ``root`` (a fresh folder), replacing any
-    earlier ones.  Write errors propagate and stop the build."""
-    settings = settings or WarehouseSettings()
-    store = TableStore(spark, root)
-    wh = Warehouse(store)
-
-    rows, wh.missing_years = write_stage(store, raw, settings)
-    wh.row_counts["stage"] = rows
-    stage = wh.stage
-
-    wh.row_counts["police_districts"] = _write(store, lookups.police_districts(raw.police), "police_districts", settings)
-    wh.row_counts["fire_districts"] = _write(store, lookups.fire_districts(raw.fire), "fire_districts", settings)
-    wh.row_counts["public_works_districts"] = _write(
-        store, lookups.public_works_districts(raw.works), "public_works_districts", settings
-    )
-    wh.row_counts["council_districts"] = _write(store, lookups.council_districts(raw.council), "council_districts", settings)
-    wh.row_counts["electoral_divisions"] = _write(store, lookups.electoral_divisions(stage), "electoral_divisions", settings)
-    wh.row_counts["dim_date"] = _write(
-        store, calendars.dim_date(spark, settings.calendar_start, settings.calendar_end), "dim_date", settings
-    )
-    wh.row_counts["dim_time"] = _write(store, calendars.dim_time(spark), "dim_time", settings)
-    wh.row_counts["dim_location"] = _write(
-        store, dimensions.dim_location(stage, settings.city, settings.state), "dim_location", settings
-    )
-    wh.row_counts["dim_request_detail"] = _write(
-        store, dimensions.dim_request_detail(stage), "dim_request_detail", settings
-    )
-    wh.row_counts["dim_source"] = _write(store, dimensions.dim_source(stage), "dim_source", settings)
+    """Write facts partitioned by open year, sorted by open time inside each file
+    so that row groups carry tight open-date ranges for pruning.
 
-    fact = facts.fact_requests(
-        stage, wh.dim_location, wh.dim_request_detail, wh.dim_source,
-        settings.first_open, settings.end_open,
-    )
-    write_fact(store, fact, settings)
-    wh.row_counts["fact_requests"] = store.read("fact_requests").count()
-    dropped = facts.dropped_rows(stage, settings.first_open, settings.end_open).first().asDict()
-    wh.dropped = {k: int(v) for k, v in dropped.items()}
-    log.info("fact rows %s; dropped %s", wh.row_counts["fact_requests"], wh.dropped)
-    return wh
+    Spark deals the rows by year and then splits or merges the shares to an even
+    size, so the number of files follows the data.
+    """
+    laid_out = fact.hint("rebalance", F.col("open_year")).sortWithinPartitions("open_year", "open_date", "request_id")
+    write = store.append if mode == "append" else store.overwrite
+    write(with_audit_columns(laid_out, settings.run), name, partition_by=("open_year",))
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """A warehouse written earlier under ``root``."""
-    store = TableStore(spark, root)
-    wh = Warehouse(store)
-    for name in TABLE_NAMES:
-        if store.exists(name):
-            wh.row_counts[name] = store.read(name).count()
-    return wh
+    return Warehouse(TableStore(spark, root))

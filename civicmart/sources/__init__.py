@@ -1,6 +1,6 @@
 """Readers and writers: raw tables, yearly CSV exports, Parquet tables and JDBC."""
 
-from civicmart.sources.raw import RawTables, read_raw_tables, table_path
+from civicmart.sources.raw import RawTables, table_path
 from civicmart.sources.store import TableStore
 
-__all__ = ["RawTables", "TableStore", "read_raw_tables", "table_path"]
+__all__ = ["RawTables", "TableStore", "table_path"]

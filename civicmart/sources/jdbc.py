@@ -66,10 +66,12 @@ EXPORT_BATCH_SIZES = {"stage": 1000, "fact_requests": 5000}
 def export_warehouse(warehouse, conn: JdbcConnection, tables=None) -> dict[str, int]:
     """Append each warehouse table to the database table of the same name and
     return the row counts read back from the database."""
+    from civicmart.plans.warehouse import TABLE_STEPS
+
     counts: dict[str, int] = {}
-    names = tables or list(warehouse.row_counts)
+    names = tables or TABLE_STEPS
     for name in names:
-        jdbc_append(warehouse.store.read(name), conn, name, EXPORT_BATCH_SIZES.get(name, 1000))
+        jdbc_append(warehouse.stored(name).drop("export_year"), conn, name, EXPORT_BATCH_SIZES.get(name, 1000))
         back = jdbc_query_scan(warehouse.store.spark, conn, f"SELECT COUNT(*) AS n FROM {name}")
         counts[name] = int(back.first()[0])
     return counts

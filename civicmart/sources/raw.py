@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,29 +38,36 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """Lazily read raw tables of one source folder."""
-
-    feed: DataFrame
-    updates: DataFrame
-    police: DataFrame
-    fire: DataFrame
-    works: DataFrame
-    council: DataFrame
-
-
-def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
-    """Read the six raw tables from ``<source_dir>/<name>.parquet``."""
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(table_path(source_dir, name))
-
-    return RawTables(
-        feed=read("request_feed"),
-        updates=read("request_updates"),
-        police=read("police_district_list"),
-        fire=read("fire_district_list"),
-        works=read("works_district_list"),
-        council=read("council_district_list"),
-    )
+    """The raw tables of one source folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark = spark
+        self._source_dir = source_dir
+
+    def _read(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(table_path(self._source_dir, name))
+
+    @cached_property
+    def feed(self) -> DataFrame:
+        return self._read("request_feed")
+
+    @cached_property
+    def updates(self) -> DataFrame:
+        return self._read("request_updates")
+
+    @cached_property
+    def police(self) -> DataFrame:
+        return self._read("police_district_list")
+
+    @cached_property
+    def fire(self) -> DataFrame:
+        return self._read("fire_district_list")
+
+    @cached_property
+    def works(self) -> DataFrame:
+        return self._read("works_district_list")
+
+    @cached_property
+    def council(self) -> DataFrame:
+        return self._read("council_district_list")

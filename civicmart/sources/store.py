@@ -1,10 +1,18 @@
-"""Parquet tables of one warehouse location."""
+"""Parquet tables of one warehouse location.
+
+Each table's columns and partitioning are kept in a small file beside it
+(``_tables/<name>.json``).  So a table without rows can still be read, and
+reading never has to open data files to learn their columns.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class TableStore:
@@ -17,44 +25,71 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _hadoop(self, name: str):
+        """The Hadoop path of ``name`` and its file system."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(p))
+        path, fs = self._hadoop(name)
+        return bool(fs.exists(path))
+
+    def state(self, name: str) -> tuple[int, int, int] | None:
+        """Bytes, files and time of change of a table's folder or file, if it exists."""
+        path, fs = self._hadoop(name)
+        if not fs.exists(path):
+            return None
+        content = fs.getContentSummary(path)
+        return content.getLength(), content.getFileCount(), fs.getFileStatus(path).getModificationTime()
+
+    def _declaration(self, name: str) -> dict:
+        path, fs = self._hadoop(f"_tables/{name}.json")
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        schema = T.StructType.fromJson(self._declaration(name)["schema"])
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace the whole table."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        """Replace the whole table, its columns and partitioning included."""
+        declaration = {"schema": df.schema.jsonValue(), "partition_by": list(partition_by)}
+        self.write_marker(f"_tables/{name}.json", json.dumps(declaration))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(self.path(name))
+
+    def create(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+        """A table with these columns and no rows."""
+        self.overwrite(self.spark.createDataFrame([], schema), name, partition_by)
+
+    def clear(self, name: str) -> None:
+        """Remove all rows of a table; its columns and partitioning stay."""
+        declared = self._declaration(name)
+        self.create(name, T.StructType.fromJson(declared["schema"]), declared["partition_by"])
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Add files to the table; existing files are untouched."""
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
-        """Replace only the partitions present in ``df``; others stay as they are."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
+        if not self.exists(f"_tables/{name}.json"):
+            self.create(name, df.schema, partition_by)
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+
+    def replace_partition(self, df: DataFrame, name: str, column: str, value: int) -> None:
+        """Make the rows of ``df`` with ``column = value`` that partition's only rows.
+
+        Other partitions' files are not touched.  Without such rows the partition
+        is empty afterwards.
+        """
+        if not self.exists(f"_tables/{name}.json"):
+            self.create(name, df.schema, (column,))
+        rows = df.where(F.col(column) == value).drop(column)
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
 
     def write_marker(self, name: str, text: str = "") -> None:
         """Write a small marker file (for example, a completed partition)."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = fs.create(p, True)
+        path, fs = self._hadoop(name)
+        out = fs.create(path, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
@@ -62,9 +97,7 @@ class TableStore:
 
     def list_names(self, prefix: str) -> list[str]:
         """Child names of ``<root>/<prefix>`` (empty when it does not exist)."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(prefix))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
+        path, fs = self._hadoop(prefix)
+        if not fs.exists(path):
             return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p))
+        return sorted(s.getPath().getName() for s in fs.listStatus(path))

@@ -29,5 +29,5 @@ def test_parquet_store_round_trip_and_partition_replace(spark):
     df = spark.createDataFrame([(1, 2020, None), (2, 2021, "b")], "id long, year int, v string")
     store.overwrite(df, "t", partition_by=("year",))
     assert sorted(tuple(r) for r in store.read("t").select("id", "year", "v").collect()) == [(1, 2020, None), (2, 2021, "b")]
-    store.replace_partitions(spark.createDataFrame([(3, 2021, "c")], "id long, year int, v string"), "t", ("year",))
+    store.replace_partition(spark.createDataFrame([(3, 2021, "c")], "id long, year int, v string"), "t", "year", 2021)
     assert sorted(tuple(r) for r in store.read("t").select("id", "year", "v").collect()) == [(1, 2020, None), (3, 2021, "c")]
