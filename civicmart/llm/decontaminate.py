@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicmart.llm.tables import read_table, stored
+from civicmart.llm.tables import in_slices, read_table, stored
 
 WINDOW_WORDS = 10
 # Item words in one broadcast automaton (some hundred bytes each).
@@ -171,7 +171,7 @@ def _joined(spans: list[list[int]]) -> list[list[int]]:
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch], automaton: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sizes, spans, items = [], [], []
         for text, old_spans, old_items in zip(batch.column(1), batch.column(3), batch.column(4)):
             n_words, new_spans, found = automaton.value.scan(text.as_py() or b"")
@@ -224,7 +224,7 @@ def cut_words(text: bytes, spans: list[list[int]]) -> bytes:
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = [
             cut_words(text.as_py(), spans.as_py()) if len(spans) else text.as_py()
             for text, spans in zip(batch.column(1), batch.column(2))

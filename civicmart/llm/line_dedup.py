@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicmart.llm.tables import read_table, stored
+from civicmart.llm.tables import in_slices, read_table, stored
 
 WINDOW_LINES = 3
 
@@ -41,7 +41,7 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
 
 def _cut_lines(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Drop the lines that any repeated window of the document covers."""
-    for batch in batches:
+    for batch in in_slices(batches):
         texts, counts = [], []
         for text, starts in zip(batch.column(1), batch.column(2)):
             if not starts.is_valid:

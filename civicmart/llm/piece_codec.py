@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from civicmart.llm.tables import read_table, stored
+from civicmart.llm.tables import in_slices, read_table, stored
 
 LONG_TEXT = 1 << 16
 CHUNK_CHARS = 1 << 13
@@ -147,7 +147,7 @@ def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], codec: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         ids = [codec.value.encode(text.as_py() or "") for text in batch.column(1)]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
@@ -228,30 +228,45 @@ def _encode_long(texts: DataFrame, codec: Broadcast, chunk: int) -> DataFrame:
     return ids.groupBy("key").agg(F.flatten(in_order.getField("ids")).alias("piece_ids"))
 
 
-def encode_texts(docs: DataFrame, model: bytes, long_text: int = LONG_TEXT, chunk: int = CHUNK_CHARS) -> DataFrame:
+def _decode_batches(batches: Iterator[pa.RecordBatch], codec: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        texts = [codec.value.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "piece_ids", "text"])
+
+
+def _encode_and_decode(batches: Iterator[pa.RecordBatch], codec: Broadcast) -> Iterator[pa.RecordBatch]:
+    return _decode_batches(_encode_batches(batches, codec), codec)
+
+
+def _decoded(encoded: DataFrame, codec: Broadcast) -> DataFrame:
+    schema = T.StructType([*encoded.schema, T.StructField("text", T.StringType())])
+    return encoded.mapInArrow(partial(_decode_batches, codec=codec), schema)
+
+
+def encode_texts(
+    docs: DataFrame, model: bytes, long_text: int = LONG_TEXT, chunk: int = CHUNK_CHARS, with_text: bool = False
+) -> DataFrame:
     """(doc_id, piece_ids) for every row of ``docs``: the ids that the model gives
-    the whole text.  Null and empty texts have no pieces."""
+    the whole text.  Null and empty texts have no pieces.  ``with_text`` adds the
+    ``text`` that the pieces spell, decoded by the same worker."""
     codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(model))
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("piece_ids", T.ArrayType(T.IntegerType()))])
+    fields = [docs.schema["doc_id"], T.StructField("piece_ids", T.ArrayType(T.IntegerType()))]
+    if with_text:
+        fields.append(T.StructField("text", T.StringType()))
     rows = docs.select("doc_id", "text")
     short = F.coalesce(F.length("text") <= long_text, F.lit(True))
-    encoded = rows.where(short).mapInArrow(partial(_encode_batches, codec=codec), schema)
+    work = partial(_encode_and_decode if with_text else _encode_batches, codec=codec)
+    encoded = rows.where(short).mapInArrow(work, T.StructType(fields))
     long_rows = rows.where(~short).select("doc_id", F.xxhash64("text").alias("key"), "text")
     pieces = _encode_long(long_rows.select("key", "text").dropDuplicates(["key"]), codec, max(chunk, 2 * codec.value.longest))
-    return encoded.union(long_rows.select("doc_id", "key").join(pieces, "key").select("doc_id", "piece_ids"))
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch], codec: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [codec.value.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "piece_ids", "text"])
+    long_encoded = long_rows.select("doc_id", "key").join(pieces, "key").select("doc_id", "piece_ids")
+    return encoded.union(_decoded(long_encoded, codec) if with_text else long_encoded)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` (doc_id, piece_ids) with the ``text`` that the pieces spell."""
     codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(model))
-    rows = encoded.select("doc_id", "piece_ids")
-    return rows.mapInArrow(partial(_decode_batches, codec=codec), T.StructType([*rows.schema, T.StructField("text", T.StringType())]))
+    return _decoded(encoded.select("doc_id", "piece_ids"), codec)
 
 
 def read_model(model_file: str | None = None) -> bytes:
@@ -264,8 +279,7 @@ def read_model(model_file: str | None = None) -> bytes:
 def texts_in_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """(doc_id, piece_ids, text, n_pieces) for every row of ``docs``, the text being
     the one decoded from the pieces."""
-    model = read_model(model_file)
-    return decode_pieces(encode_texts(docs, model), model).withColumn("n_pieces", F.size("piece_ids"))
+    return encode_texts(docs, read_model(model_file), with_text=True).withColumn("n_pieces", F.size("piece_ids"))
 
 
 def document_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:

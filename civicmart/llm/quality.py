@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicmart.llm.tables import read_table
+from civicmart.llm.tables import in_slices, read_table
 
 POOR, GOOD, NO_VOTE = 0, 1, 2
 # The scorer is fitted on about this many documents, chosen by a hash of their id.
@@ -122,7 +122,7 @@ class ShapeScorer:
 
 
 def _feature_batches(batches: Iterator[pa.RecordBatch], scorer: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         features = [scorer.value.features(text.as_py() or b"").astype("<f4").tobytes() for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.binary())], ["votes", "features"])
 
@@ -148,7 +148,7 @@ def fit_scorer(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) ->
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], scorer: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         scores = [scorer.value.score(text.as_py() or b"") for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["row", "text", "quality"])
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.config import shared_location
 
+SLICE_ROWS = 500
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -17,3 +22,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_location(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker never holds the results of
+    thousands of texts at once."""
+    for batch in batches:
+        for start in range(0, max(1, batch.num_rows), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
