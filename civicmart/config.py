@@ -42,6 +42,7 @@ class WarehouseSettings:
     """Parameters of a load: which years, where the city is, which run."""
 
     years: tuple[int, ...] = LOAD_YEARS
+    open_years: tuple[int, ...] = LOAD_YEARS  # of the requests that become facts
     city: str = "Harborview"
     state: str = "ZZ"
     calendar_start: dt.date = CALENDAR_START
@@ -50,11 +51,11 @@ class WarehouseSettings:
 
     @property
     def first_open(self) -> dt.datetime:
-        return dt.datetime(min(self.years), 1, 1)
+        return dt.datetime(min(self.open_years), 1, 1)
 
     @property
     def end_open(self) -> dt.datetime:
-        return dt.datetime(max(self.years) + 1, 1, 1)
+        return dt.datetime(max(self.open_years) + 1, 1, 1)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.config import WarehouseSettings, shared_location
+from civicmart.operators.audit import with_audit_columns, without_audit_columns
 from civicmart.plans import analytics
+from civicmart.plans.stage import stage_requests
 from civicmart.plans.warehouse import Warehouse
-from civicmart.sources.raw import RawTables
+from civicmart.sources.csv_exports import csv_yearly_scan
+from civicmart.sources.raw import FEED_TEXT_COLUMNS, RawTables
 from civicmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -183,6 +186,14 @@ def request_wide_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("request_wide").drop("open_year")
 
 
+def department_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests to expect per department and month of 2024, from those of earlier years."""
+    from civicmart.plans import forecast
+
+    wh = warehouse_for(spark, source_dir)
+    return forecast.department_volume_forecast(wh.fact, wh.dim_request_detail)
+
+
 # ---- load steps -------------------------------------------------------------
 
 def stage_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,6 +201,17 @@ def stage_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_for(spark, source_dir).stage
 
 
+def csv_stage_load(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Stage the yearly CSV exports ``<year>.csv`` of a folder; missing years are reported."""
+    s = WarehouseSettings()
+    lines, missing = csv_yearly_scan(spark, f"{exports_dir}/{{year}}.csv", s.years, FEED_TEXT_COLUMNS, multi_line=True)
+    if missing:
+        log.warning("no export file for %s", missing)
+    store = TableStore(spark, shared_location(spark, "csv-stage"))
+    store.overwrite(with_audit_columns(stage_requests(lines, s.years), s.run), "stage")
+    return without_audit_columns(store.read("stage"))
+
+
 def district_lookups_load(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
     from civicmart.plans.lookups import district_lookups
@@ -442,6 +464,28 @@ def late_update_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_cases.late_updates(raw_tables(spark, source_dir).updates)
 
 
+def reopened_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed cases that a later update reopened, by department and month."""
+    from civicmart.plans import case_history
+
+    stage = warehouse_for(spark, source_dir).stage
+    return case_history.reopened_cases(stage, _latest_cases(spark, source_dir), raw_tables(spark, source_dir).updates)
+
+
+def sla_due_soon(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Open cases that fall due within a day of ``as_of`` (by default, now)."""
+    from civicmart.plans import case_history
+
+    return case_history.sla_due_soon(_latest_cases(spark, source_dir), as_of or dt.datetime.now().replace(microsecond=0))
+
+
+def export_case_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values of a case that a later yearly export changed."""
+    from civicmart.plans import case_history
+
+    return case_history.export_case_revisions(warehouse_for(spark, source_dir).stage_with_export_year)
+
+
 def duplicate_case_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     from civicmart.plans import current_cases
 

@@ -66,9 +66,8 @@ def append_stage_year(store: TableStore, feed: DataFrame, year: int, settings: W
     return store.read("stage").where(F.col("export_year") == year).select("case_stg_id", *STAGE_COLUMNS)
 
 
-def merge_locations(existing: DataFrame, new_stage_rows: DataFrame, city: str, state: str) -> DataFrame:
-    """Existing location rows kept as they are; places first seen in
-    ``new_stage_rows`` added with keys after the current largest."""
+def new_locations(existing: DataFrame, new_stage_rows: DataFrame, city: str, state: str) -> DataFrame:
+    """Places first seen in ``new_stage_rows``, with keys after the current largest."""
     known = existing.where(F.col("location_key") != -1)
     candidates = first_row_per_group(dimensions.parsed_locations(new_stage_rows), dimensions.LOCATION_GROUP, "case_stg_id")
     group = dimensions.LOCATION_GROUP
@@ -81,24 +80,37 @@ def merge_locations(existing: DataFrame, new_stage_rows: DataFrame, city: str, s
     )
     start = _max_key(known, "location_key") + 1
     numbered = with_sequential_ids(fresh, dimensions.location_order(), "location_key", start=start)
-    return existing.unionByName(numbered.select(*dimensions.LOCATION_COLUMNS))
+    return numbered.select(*dimensions.LOCATION_COLUMNS)
 
 
-def merge_request_details(existing: DataFrame, new_stage_rows: DataFrame) -> DataFrame:
+def merge_locations(existing: DataFrame, new_stage_rows: DataFrame, city: str, state: str) -> DataFrame:
+    """Existing location rows kept as they are, and the new places."""
+    return existing.unionByName(new_locations(existing, new_stage_rows, city, state))
+
+
+def new_request_details(existing: DataFrame, new_stage_rows: DataFrame) -> DataFrame:
     known = existing.where(F.col("request_dtl_key") != -1)
     tuples = dimensions.request_detail_tuples(new_stage_rows)
     fresh = tuples.join(known.select(*dimensions.REQUEST_DETAIL_TUPLE), list(dimensions.REQUEST_DETAIL_TUPLE), "left_anti")
     start = _max_key(known, "request_dtl_key") + 1
     numbered = with_sequential_ids(fresh, dimensions.request_detail_order(), "request_dtl_key", start=start)
-    return existing.unionByName(numbered.select(*dimensions.REQUEST_DETAIL_COLUMNS))
+    return numbered.select(*dimensions.REQUEST_DETAIL_COLUMNS)
 
 
-def merge_sources(existing: DataFrame, new_stage_rows: DataFrame) -> DataFrame:
+def merge_request_details(existing: DataFrame, new_stage_rows: DataFrame) -> DataFrame:
+    return existing.unionByName(new_request_details(existing, new_stage_rows))
+
+
+def new_sources(existing: DataFrame, new_stage_rows: DataFrame) -> DataFrame:
     known = existing.where(F.col("source_key") != -1)
     fresh = dimensions.source_values(new_stage_rows).join(known.select("source"), "source", "left_anti")
     start = _max_key(known, "source_key") + 1
     numbered = with_sequential_ids(fresh, [F.col("source").asc()], "source_key", start=start)
-    return existing.unionByName(numbered.select(*dimensions.SOURCE_COLUMNS))
+    return numbered.select(*dimensions.SOURCE_COLUMNS)
+
+
+def merge_sources(existing: DataFrame, new_stage_rows: DataFrame) -> DataFrame:
+    return existing.unionByName(new_sources(existing, new_stage_rows))
 
 
 def replace_table(store: TableStore, df: DataFrame, name: str, settings: WarehouseSettings) -> DataFrame:

@@ -41,10 +41,11 @@ cleaned AS (
         TRY_CAST(trim(latitude, ' ') AS DECIMAL(10, 7)) AS latitude,
         TRY_CAST(trim(longitude, ' ') AS DECIMAL(10, 7)) AS longitude,
         trim(geom_4326, ' ') AS geom_4326,
-        upper(trim(source, ' ')) AS source
+        upper(trim(source, ' ')) AS source,
+        export_year
     FROM feed
 ),
-stage AS (
+stage_lines AS (
     SELECT
         row_number() OVER (ORDER BY
             case_enquiry_id NULLS FIRST, open_dt NULLS FIRST, sla_target_dt NULLS FIRST, closed_dt NULLS FIRST,
@@ -54,10 +55,19 @@ stage AS (
             city_council_district NULLS FIRST, police_district NULLS FIRST, neighborhood NULLS FIRST,
             neighborhood_services_district NULLS FIRST, ward NULLS FIRST, precinct NULLS FIRST,
             location_street_name NULLS FIRST, location_zipcode NULLS FIRST, latitude NULLS FIRST,
-            longitude NULLS FIRST, geom_4326 NULLS FIRST, source NULLS FIRST) AS case_stg_id,
+            longitude NULLS FIRST, geom_4326 NULLS FIRST, source NULLS FIRST, export_year) AS case_stg_id,
         *
     FROM cleaned
 ),
+stage AS (
+    SELECT * EXCLUDE (export_year) FROM stage_lines
+),
+latest_cases AS (
+    SELECT *
+    FROM stage_lines
+    WHERE case_enquiry_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY case_enquiry_id ORDER BY export_year DESC, case_stg_id DESC) = 1
+),
 stage_streets AS (
     SELECT
         *,

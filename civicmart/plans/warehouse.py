@@ -98,6 +98,18 @@ class Warehouse:
             self.store.clear(name)
 
 
+def emptied_columns(wh: Warehouse) -> DataFrame:
+    """Empty all tables of ``wh``.  One row per table and column, as read afterwards, with
+    the table's rows before and after."""
+    before = wh.row_counts()
+    wh.clear()
+    after = wh.row_counts()
+    rows = [(t, column, kind, before[t], after[t]) for t in TABLE_NAMES for column, kind in wh.table(t).dtypes]
+    return wh.store.spark.createDataFrame(
+        rows, "table_name string, column_name string, column_type string, rows_before bigint, rows_after bigint"
+    )
+
+
 def _stage_rows(wh: Warehouse) -> DataFrame:
     years = wh.settings.years
     present = {r.export_year for r in select_years(wh.raw.feed, years).select("export_year").distinct().collect()}

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What the reader puts for an empty field; text that no export holds.
+NO_VALUE = "\u0001"
+
 
 def csv_scan(
     spark: SparkSession,
@@ -17,7 +20,8 @@ def csv_scan(
     multi_line: bool = False,
     escape: str = '"',
 ) -> DataFrame:
-    """A header CSV, every column as text unless ``schema`` is given.
+    """A header CSV, every column as text unless ``schema`` is given.  An empty field
+    is NULL, a quoted empty field is empty text.
 
     With a schema, ``enforceSchema`` is off, so a file whose header names the
     columns in another order fails instead of silently binding by position.
@@ -27,6 +31,7 @@ def csv_scan(
         .option("multiLine", multi_line)
         .option("escape", escape)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NO_VALUE)
     )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
@@ -38,13 +43,15 @@ def csv_yearly_scan(
     template: str,
     years: Iterable[int],
     columns: Iterable[str],
+    multi_line: bool = False,
 ) -> tuple[DataFrame, list[int]]:
     """Read one file per year (``template`` holds ``{year}``) and union them by
     column name, adding ``export_year``.  Returns the union and the years whose
     file is missing; missing years are skipped rather than failing the load.
 
     Files are read one by one so that each header binds its own column order;
-    columns absent from a file are NULL.
+    columns absent from a file are NULL.  ``multi_line`` allows line breaks inside
+    quoted values; Spark then reads each file in one task.
     """
     wanted = list(columns)
     frames: list[DataFrame] = []
@@ -57,7 +64,7 @@ def csv_yearly_scan(
         if not p.getFileSystem(conf).exists(p):
             missing.append(year)
             continue
-        raw = csv_scan(spark, path)
+        raw = csv_scan(spark, path, multi_line=multi_line)
         present = set(raw.columns)
         frames.append(
             raw.select(

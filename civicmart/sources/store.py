@@ -60,6 +60,10 @@ class TableStore:
         self.write_marker(f"_tables/{name}.json", json.dumps(declaration))
         df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(self.path(name))
 
+    def complete(self, name: str) -> bool:
+        """Whether the last write of the table ran to its end."""
+        return self.exists(f"{name}/_SUCCESS")
+
     def create(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
         """A table with these columns and no rows."""
         self.overwrite(self.spark.createDataFrame([], schema), name, partition_by)
