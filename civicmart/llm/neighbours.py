@@ -30,7 +30,7 @@ BLOCK = 256  # vectors compared with each other at the start
 MEETING = 64  # vectors compared with each other around one node
 NEW_LINKS = 6  # that a vector takes from one meeting
 ROUNDS = 3
-BEAM = 64  # nodes a query keeps
+BEAM = 256  # nodes a query keeps; 64 found 79 of 100 true neighbours among 51,000 random vectors, 256 found 98
 MAX_STEPS = 12
 SEED = 11
 
