@@ -1,11 +1,17 @@
-"""Approximate nearest neighbours by cosine, on a neighbour graph.
+"""Nearest neighbours by cosine: by full comparison, or on a neighbour graph.
 
-The graph is built by NN-descent: neighbours of a vector's neighbours are likely to be
-its own neighbours.  It starts from vectors that fall on the same side of random
-planes, and each round lets the neighbours around every vector meet and keeps the
-nearest.  A query walks the graph greedily: from the best vectors known so far to
-their neighbours, until nothing nearer turns up.  Graph and search compare short codes
-of one byte per component; results are scored on the vectors themselves.
+Comparing every query with every vector is exact, and cheaper than a graph until there
+are very many queries.  Beyond that a graph is built by NN-descent: neighbours of a
+vector's neighbours are likely to be its own neighbours.  It starts from vectors that
+fall on the same side of random planes, and each round lets the neighbours around every
+vector meet and keeps the nearest, until few links change.  A query walks the graph
+greedily: from the best vectors known so far to their neighbours, until nothing nearer
+turns up.  Graph and search compare short codes of one byte per component; results are
+scored on the vectors themselves.
+
+How many vectors a query must keep on its walk depends on the data.  Some queries are
+therefore also compared with every vector, and the search widens until it finds their
+true neighbours.
 
 Equal vectors are one node of the graph, so a vector that occurs very often neither
 fills its own neighbourhood nor crowds one task.
@@ -16,22 +22,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicmart.llm.tables import read_table, stored
+from civicmart.llm.tables import in_slices, read_table, stored
 
 LINKS = 24  # neighbours of a node in the graph
 TABLES = 6  # independent sets of planes for the start
 BLOCK = 256  # vectors compared with each other at the start
-MEETING = 64  # vectors compared with each other around one node
-NEW_LINKS = 6  # that a vector takes from one meeting
-ROUNDS = 3
-BEAM = 256  # nodes a query keeps; 64 found 79 of 100 true neighbours among 51,000 random vectors, 256 found 98
-MAX_STEPS = 12
+MEETING = 2048  # vectors around one node that one task compares at a time
+FEW_CHANGES = 0.01  # share of new links with which the graph is finished
+BEAM = 64  # nodes a query keeps at first
+MIN_RECALL = 0.95  # share of the true neighbours that the search must find
+TRIED_QUERIES = 200  # queries on which that is measured
+QUERY_BLOCK = 2000  # queries compared with every vector in one pass
+TASK_VECTORS = 20_000  # that one task compares with them, where there are enough
+COMPARED_QUERIES = 300_000  # up to about so many, full comparison costs less than the graph
 SEED = 11
 
 
@@ -88,10 +99,13 @@ def _links(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(near.astype(np.float64))], ["a", "b", "near"])
 
 
-def _nearest_in(nodes: np.ndarray, unit: np.ndarray, k: int, least: np.ndarray | None = None) -> pa.RecordBatch:
-    """Each vector's ``k`` nearest of the others here, if nearer than ``least``."""
+def _nearest_in(nodes: np.ndarray, unit: np.ndarray, k: int, least: np.ndarray | None = None, fresh: np.ndarray | None = None) -> pa.RecordBatch:
+    """Each vector's ``k`` nearest of the others here, if nearer than ``least``.  Two
+    vectors of which neither is ``fresh`` have met before."""
     near = unit @ unit.T
     near[nodes[:, None] == nodes[None, :]] = -2
+    if fresh is not None:
+        near[np.ix_(~fresh, ~fresh)] = -2
     k = min(k, len(nodes) - 1)
     best = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.empty((len(nodes), 0), np.int64)
     row = np.repeat(np.arange(len(nodes)), k)
@@ -110,45 +124,71 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _nearest_in(nodes[begin : start + BLOCK], unit[begin : start + BLOCK], LINKS // 2)
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the vectors around each node; rows come sorted by node.  A node with
-    very many of them is worked off in pieces."""
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut only where a meeting ends; they come sorted by meeting."""
+    rest = None
     for batch in batches:
-        around, nodes = batch.column("around").to_numpy(), batch.column("node").to_numpy()
-        unit, least = _unit(batch.column("code")), batch.column("least").to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(around)) + 1).tolist(), len(around)]
-        for first, last in zip(edges, edges[1:]):
-            for start in range(first, last, MEETING):
-                here = slice(start, min(start + MEETING, last))
-                if here.stop - here.start > 1:
-                    yield _nearest_in(nodes[here], unit[here], NEW_LINKS, least[here])
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        ends = np.flatnonzero(np.diff(rest.column("meeting").to_numpy()))
+        if len(ends):
+            yield rest.slice(0, ends[-1] + 1)
+            rest = rest.slice(ends[-1] + 1)
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the vectors of each meeting with each other."""
+    for batch in _whole_meetings(batches):
+        nodes, unit, least = batch.column("node").to_numpy(), _unit(batch.column("code")), batch.column("least").to_numpy()
+        fresh = batch.column("fresh").to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(np.diff(batch.column("meeting").to_numpy())) + 1).tolist(), len(nodes)]
+        found = [
+            _nearest_in(nodes[i:j], unit[i:j], LINKS, least[i:j], fresh[i:j]) for i, j in zip(edges, edges[1:]) if j - i > 1 and fresh[i:j].any()
+        ]
+        if found:
+            yield pa.concat_batches(found)
 
 
 _LINK = "a long, b long, near double"
 
 
-def _best_links(links: DataFrame, count: int) -> DataFrame:
-    different = links.groupBy("a", "b").agg(F.max("near").alias("near"))
+def _best_links(links: DataFrame) -> DataFrame:
+    different = links.groupBy("a", "b").agg(F.max("near").alias("near"), F.min("fresh").alias("fresh"))
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
-    return different.withColumn("rank", rank).where(F.col("rank") <= count).select("a", "b", "near")
+    return different.withColumn("rank", rank).where(F.col("rank") <= LINKS).select("a", "b", "near", "fresh")
+
+
+def _meetings(graph: DataFrame, size: int) -> DataFrame:
+    """(meeting, node, fresh): the nodes linked with each node, either way.  More than
+    ``size`` of them are dealt into pieces, and every two pieces meet."""
+    both = graph.select(F.col("a").alias("around"), F.col("b").alias("node"), "fresh").union(graph.select("b", "a", "fresh"))
+    around = both.groupBy("around", "node").agg(F.max("fresh").alias("fresh"))
+    pieces = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("around")) / size)
+    piece = F.pmod(F.xxhash64("node"), F.col("pieces"))
+    others = F.when(F.col("pieces") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1), F.col("piece"))
+    )
+    dealt = around.withColumn("pieces", pieces).withColumn("piece", piece).withColumn("other", F.explode(others))
+    return dealt.select(F.xxhash64("around", F.least("piece", "other"), F.greatest("piece", "other")).alias("meeting"), "node", "fresh")
 
 
-def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, meeting: int = MEETING) -> DataFrame:
     """Links (a, b, near) from every node of ``nodes`` (node, code) to ``LINKS`` near
     ones, with cosines."""
     planes = max(0, min(24, round(math.log2(max(1, nodes.count()) / BLOCK))))
     sides = nodes.mapInArrow(partial(_sides, planes=planes), "plane_table int, side long, along double, node long, code binary")
     order = ["plane_table", "side", "along"]
     blocks = sides.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "code")
-    graph = stored(_best_links(blocks.mapInArrow(_compare_blocks, _LINK), LINKS), "neighbours")
-    for number in range(rounds):
+    fresh = F.lit(True).alias("fresh")
+    graph = stored(_best_links(blocks.mapInArrow(_compare_blocks, _LINK).select("*", fresh)), "neighbours")
+    while graph.where("fresh").count() > FEW_CHANGES * graph.count():
         least = graph.groupBy(F.col("a").alias("node")).agg(F.when(F.count("b") < LINKS, -2.0).otherwise(F.min("near")).alias("least"))
-        around = graph.select(F.col("a").alias("around"), F.col("b").alias("node")).union(graph.select("b", "a")).distinct()
-        guests = around.join(nodes.join(least, "node"), "node").select("around", "node", "code", "least")
-        mixed = F.xxhash64("node", F.lit(number))
-        met = guests.repartition("around").sortWithinPartitions("around", mixed).mapInArrow(_meet, _LINK)
-        graph = stored(_best_links(graph.union(met), LINKS), "neighbours")
-    return graph
+        guests = _meetings(graph, meeting).join(nodes.join(least, "node"), "node").select("meeting", "node", "code", "least", "fresh")
+        met = guests.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_meet, _LINK)
+        known = graph.select("a", "b", "near", F.lit(False).alias("fresh"))
+        graph = stored(_best_links(known.union(met.select("*", fresh))), "neighbours")
+    return graph.select("a", "b", "near")
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,20 +205,17 @@ def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(batch.column("a").to_numpy(), batch.column("b").to_numpy(), (ours * theirs).sum(1) / sizes)
 
 
-def graph_search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+def graph_search(nodes: DataFrame, links: DataFrame, wanted: DataFrame, found: DataFrame, beam: int) -> DataFrame:
     """(a, b, near): the ``beam`` nearest nodes b found for each query node a.
 
-    ``nodes`` has (node, code), ``queries`` the node of each query.  The search starts
-    at the query's own links; each step compares the nodes linked, either way, with
-    those that the last step has added to the nearest.
+    ``nodes`` has (node, code), ``links`` (b, next) the links in both directions,
+    ``wanted`` (a, wanted) the code of each query, ``found`` (a, b, near) where the
+    search starts.  Each step compares the nodes linked with those that the last step
+    has added to the nearest.
     """
-    wanted = stored(nodes.join(queries.select("node").distinct(), "node").select(F.col("node").alias("a"), F.col("code").alias("wanted")), "search-queries")
-    links = stored(graph.select(F.col("a").alias("b"), F.col("b").alias("next")).union(graph.select("b", "a")).distinct(), "links")
-    found = stored(graph.join(wanted.select("a"), "a").select("a", "b", "near", F.lit(0).alias("step")), "search")
-    for step in range(1, MAX_STEPS):
-        fresh = found.where(F.col("step") == step - 1)
-        if fresh.isEmpty():
-            break
+    found, step = found.withColumn("step", F.lit(0)), 0
+    while not (fresh := found.where(F.col("step") == step)).isEmpty():
+        step += 1
         reached = fresh.join(links, "b").select("a", F.col("next").alias("b")).where("a <> b").distinct()
         unseen = reached.join(found.select("a", "b"), ["a", "b"], "left_anti")
         pairs = unseen.join(nodes.withColumnRenamed("node", "b"), "b").join(wanted, "a").select("a", "b", "wanted", "code")
@@ -188,15 +225,73 @@ def graph_search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: i
     return found.select("a", "b", "near")
 
 
+def _compare_all(batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` nearest nodes of this partition for every query, ties to the smaller."""
+    asked, wanted = queries.value
+    query, node, near = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    least = np.full(len(asked), -2.0)
+    for batch in in_slices(batches):
+        if batch.num_rows:
+            nodes, rows = batch.column("node").to_numpy(), _rows(batch.column("embedding"))
+            here = wanted @ (rows / np.sqrt((rows**2).sum(1, keepdims=True))).T
+            row, column = np.nonzero(here >= least[:, None])
+            other = asked[row] != nodes[column]
+            row, column = row[other], column[other]
+            query, node = np.concatenate([query, row]), np.concatenate([node, nodes[column]])
+            near = np.concatenate([near, np.round(here[row, column], 12)])
+            order = np.lexsort((node, -near, query))
+            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            query, node, near = (x[order[rank < k]] for x in (query, node, near))
+            last = rank[rank < k] == k - 1
+            least[query[last]] = near[last] - 1e-12
+    yield _links(asked[query], node, near)
+
+
+def compare_with_all(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(a, b, near): the ``k`` nearest nodes b of each query node a among all of
+    ``nodes`` (node, embedding).  A block of queries at a time is sent to all tasks."""
+    context = nodes.sparkSession.sparkContext
+    spread = nodes.select("node", "embedding").repartition(max(context.defaultParallelism, nodes.count() // TASK_VECTORS), "node")
+    found = nodes.sparkSession.createDataFrame([], _LINK)
+    rows = queries.select("node", "embedding").toLocalIterator()
+    while block := list(islice(rows, QUERY_BLOCK)):
+        wanted = np.array([row["embedding"] for row in block], np.float64)
+        sent = context.broadcast((np.array([row["node"] for row in block]), wanted / np.sqrt((wanted**2).sum(1, keepdims=True))))
+        near = spread.mapInArrow(partial(_compare_all, queries=sent, k=k), _LINK)
+        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
+        found = found.union(stored(near.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank"), "compared"))
+    return found
+
+
+def near_nodes(nodes: DataFrame, queries: DataFrame, k: int, compared: int = COMPARED_QUERIES) -> DataFrame:
+    """(a, b, near): nodes b that hold the ``k`` nearest of each query node a, for at
+    least ``MIN_RECALL`` of them.  Both tables have (node, embedding).  Up to ``compared``
+    queries, and where the walk would touch most nodes anyway, all are found."""
+    total, beam = nodes.count(), BEAM
+    if queries.count() > compared and beam * LINKS < total:
+        tried = queries.orderBy(F.xxhash64("node"), "node").limit(TRIED_QUERIES)
+        true = compare_with_all(nodes, tried, k).select("a", "b")
+        codes = stored(nodes.select("node", "embedding").mapInArrow(_shorten, "node long, code binary"), "codes")
+        graph = neighbour_graph(codes)
+        links = stored(graph.select(F.col("a").alias("b"), F.col("b").alias("next")).union(graph.select("b", "a")).distinct(), "links")
+        wanted = stored(codes.join(queries.select("node"), "node").select(F.col("node").alias("a"), F.col("code").alias("wanted")), "search-queries")
+        found = graph.join(wanted.select("a"), "a").select("a", "b", "near")
+        while beam * LINKS < total:
+            found = graph_search(codes, links, wanted, found, beam)
+            if true.join(found, ["a", "b"], "left_semi").count() >= MIN_RECALL * true.count():
+                return found
+            beam *= 2
+    return compare_with_all(nodes, queries, k)
+
+
 def nearest_vectors(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): for every row of ``vectors`` (vec_id, embedding)
     that satisfies ``is_query``, its ``k`` nearest other rows by cosine, ties to the
-    smaller vec_id, as found on the neighbour graph."""
+    smaller vec_id."""
     nodes = stored(distinct_vectors(vectors, k + 1), "vectors")
     queries = vectors.where(is_query).select(F.col("vec_id").cast("bigint").alias("query_id"), "embedding")
     asked = stored(queries.join(nodes.select("node", "embedding"), "embedding").select("query_id", "node"), "asked")
-    codes = stored(nodes.select("node", "embedding").mapInArrow(_shorten, "node long, code binary"), "codes")
-    near = graph_search(codes, neighbour_graph(codes), asked).select("a", "b")
+    near = near_nodes(nodes, nodes.join(asked.select("node").distinct(), "node"), k).select("a", "b")
     # the query's own node is a candidate too: other rows may hold the same vector
     near = near.union(asked.select("node", "node")).distinct()
     pairs = near.join(nodes.select(F.col("node").alias("b"), "embedding"), "b").join(

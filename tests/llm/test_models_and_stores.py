@@ -126,3 +126,34 @@ def test_neighbours_against_brute_force(spark, size):
         hits, total = hits + len({r.vec_id for r in got} & set(best)), total + len(best)
     assert hits >= 0.9 * total
     assert {r.query_id for r in found} == set(range(0, size, 50))
+
+
+def _share_found(found, vectors, queries):
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    near = unit[queries] @ unit.T
+    near[np.arange(len(queries)), queries] = -2
+    true = {(q, int(b)) for q, row in zip(queries, near) for b in np.argsort(-row)[:5]}
+    return len(true & found) / len(true)
+
+
+def test_neighbours_among_vectors_without_clusters(spark):
+    vectors = np.random.default_rng(12).standard_normal((12_000, 256)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") % 200 == 0).collect()
+    assert _share_found({(r.query_id, r.vec_id) for r in found}, vectors, list(range(0, 12_000, 200))) == 1
+
+
+def test_graph_search_widens_until_it_finds_the_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BEAM", 8)
+    vectors = np.random.default_rng(13).standard_normal((3000, 24)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, embedding array<float>")
+    found = neighbours.near_nodes(nodes, nodes.where("node % 50 = 0"), 5, compared=0).collect()
+    assert _share_found({(r.a, r.b) for r in found}, vectors, list(range(0, 3000, 50))) >= neighbours.MIN_RECALL
+
+
+def test_every_two_pieces_of_a_crowded_meeting_meet(spark):
+    graph = spark.createDataFrame([(i, 1000, True) for i in range(90)], "a long, b long, fresh boolean")
+    meetings = {}
+    for row in neighbours._meetings(graph, 20).collect():
+        meetings.setdefault(row.meeting, set()).add(row.node)
+    assert {(a, b) for m in meetings.values() for a in m for b in m} >= {(a, b) for a in range(90) for b in range(90)}
