@@ -1,6 +1,7 @@
 """Removing passages that repeat across a corpus, by windows of consecutive lines.
 
-Every ``window`` consecutive lines of a document form a window, known by its hash.
+Every ``window`` consecutive lines of a document form a window, known by its hash; a
+shorter document is one window of all its lines, so that copies of it are found too.
 The first place of a window in the corpus (smallest doc_id, then line) stays; the
 lines of every later place are removed, overlapping windows together.  So each
 removed line still stands at an earlier place.
@@ -29,8 +30,8 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
     hashed = docs.select(
         "doc_id", "text_hash",
         F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"), (F.trim(x) != "").alias("c"))).alias("lines"),
-    ).where(F.size("lines") >= window)
-    starts = F.sequence(F.lit(1), F.size("lines") - window + 1)
+    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines") - window + 1, F.lit(1)))
     each = hashed.select("doc_id", "text_hash", F.explode(F.transform(starts, lambda i: F.struct(
         (i - 1).alias("line"), F.slice("lines", i, window).alias("w")
     ))).alias("v"))
@@ -52,7 +53,7 @@ def _cut_lines(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
             edges = np.zeros(len(lines) + 1, np.int64)
             at = np.unique(starts.values.to_numpy())
             edges[at] += 1
-            edges[at + window] -= 1
+            edges[np.minimum(at + window, len(lines))] -= 1
             covered = np.cumsum(edges)[:-1] > 0
             texts.append(b"\n".join(line for line, gone in zip(lines, covered.tolist()) if not gone))
             counts.append(int(covered.sum()))
@@ -63,8 +64,9 @@ def deduplicated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame
     """(row, text, removed) for every row of ``docs``: the document's other columns,
     the text that is left and the number of lines taken out.
 
-    Lines end at a line break and count as they stand.  Documents of fewer than
-    ``window`` lines, windows of blank lines only and null texts are left alone.
+    Lines end at a line break and count as they stand.  A document of fewer than
+    ``window`` lines goes when an earlier one has the same text.  Windows of blank
+    lines only and null texts are left alone.
     Rows that agree in doc_id and text count as one document and get the same
     result; a null doc_id comes before all others.
     """
