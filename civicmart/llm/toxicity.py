@@ -1,11 +1,12 @@
 """Toxicity by the nearest labelled examples.
 
 A bounded number of labelled documents serve as examples.  Terms are words and word
-beginnings; those that are far more frequent in toxic examples than in clean ones
-form the vocabulary.  A document's score comes from the examples with the highest
-TF-IDF cosine, found exactly in an inverted index: examples lie in blocks, every term
-knows its largest weight in each block, and blocks that cannot hold a nearer example
-than those already found are passed over.
+beginnings; all terms of a text count, by their rarity among all documents, and those
+that are more frequent in toxic examples than in clean ones count more.  A document's
+score comes from the examples with the highest TF-IDF cosine, found exactly in an
+inverted index: examples lie in blocks, every term knows its largest weight in each
+block, and blocks that cannot hold a nearer example than those already found are
+passed over.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +28,8 @@ from civicmart.llm.decontaminate import word_blocks
 from civicmart.llm.tables import read_table, stored
 
 EXAMPLES_PER_CLASS = 1500
-VOCABULARY = 2000
-MIN_EVIDENCE = 16.0  # log-likelihood ratio of a term's rates in the two classes
-MIN_SHARE = 0.03  # of the toxic examples have a term
-MIN_RATIO = 10.0  # a term's rate in toxic examples over that in clean ones
+EMPHASIS = 0.3  # extra weight of a term by the root of its log-likelihood ratio
+OTHER_TERMS = 1 << 18  # groups in which the terms that no example has are counted
 BEGINNINGS = (4, 5, 6)  # letters of a word that are a term of their own
 NEIGHBOURS = 15
 BLOCK = 64
@@ -61,14 +62,35 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
 
 
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents each term occurs, in parts that are to be added up."""
+    seen, known = Counter(), {}
+    rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["term", "documents"])
+    for batch in batches:
+        for text in batch.column(0):
+            words = {w for block in word_blocks(text.as_py() or b"") for w in block}
+            for word in words.difference(known):
+                known[word] = word_terms(word)
+            seen.update(set(chain.from_iterable(map(known.__getitem__, words))))
+            if len(seen) > CACHED_WORDS or len(known) > CACHED_WORDS:
+                yield rows()
+                seen.clear()
+                known.clear()
+    yield rows()
+
+
 class ExampleIndex:
     """Block-max inverted index over the examples' TF-IDF vectors."""
 
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, bytes | None]], clean_weight: float = 1.0):
-        """``examples`` are (doc_id, toxic, text); ``clean_weight`` is how many clean
-        documents of the corpus each clean example stands for, per toxic one."""
+    def __init__(
+        self, idf: dict[str, float], examples: list[tuple[int, int, bytes | None]], clean_weight: float = 1.0, other_idf: np.ndarray | None = None
+    ):
+        """``idf`` weighs the terms of the examples, ``other_idf`` all others, by their
+        checksum.  ``examples`` are (doc_id, toxic, text); ``clean_weight`` is how many
+        clean documents of the corpus each clean example stands for, per toxic one."""
         self.term_ids = {term: i for i, term in enumerate(idf)}
-        self.idf = np.array(list(idf.values()))
+        self.others = 0 if other_idf is None else len(other_idf)
+        self.idf = np.concatenate([np.array(list(idf.values()), float), other_idf if self.others else np.empty(0)])
         self.words: dict[bytes, tuple[int, ...]] = {}
         rows = [(self.vector(text), doc_id, toxic) for doc_id, toxic, text in examples]
         # neighbours in this order share their heaviest term, which keeps block maxima low
@@ -76,47 +98,88 @@ class ExampleIndex:
         self.ids = np.array([r[1] for r in rows], np.int64)
         self.toxic = np.array([r[2] for r in rows], float)
         self.weight = np.where(self.toxic > 0, 1.0, clean_weight)
-        blocks = -(-len(rows) // BLOCK)
-        self.postings = np.zeros((len(idf), blocks * BLOCK), np.float64)
-        for column, ((terms, weights), _, _) in enumerate(rows):
-            self.postings[terms, column] = weights
-        self.block_max = self.postings.reshape(len(idf), blocks, BLOCK).max(2) if rows and idf else np.zeros((len(idf), blocks))
+        # the weights by block, then term, then example
+        sizes = [len(r[0][0]) for r in rows]
+        column = np.repeat(np.arange(len(rows)), sizes)
+        term = np.concatenate([np.empty(0, np.int64), *(r[0][0] for r in rows)])
+        value = np.concatenate([np.empty(0), *(r[0][1] for r in rows)])
+        place = column // BLOCK * len(idf) + term
+        order = np.lexsort((column, place))
+        self.columns, self.values, self.places = column[order].astype(np.int32), value[order], place[order]
+        self._arrange()
         self.prior = float((self.toxic * self.weight).sum() / max(self.weight.sum(), 1e-9)) if rows else 0.0
         bare = np.array([not len(r[0][0]) for r in rows], bool)
         self.bare_score = self._vote(np.full(int(bare.sum()), 1.0), bare)
 
+    def _arrange(self) -> None:
+        """Where each term's weights begin in each block, and the largest of them."""
+        terms, blocks = len(self.term_ids), -(-len(self.ids) // BLOCK)
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(self.places, minlength=blocks * terms))]).astype(np.int32)
+        self.block_max = np.zeros((terms, blocks))
+        if terms:
+            np.maximum.at(self.block_max, (self.places % terms, self.places // terms), self.values)
+
+    def __getstate__(self) -> dict:
+        # far larger than what they are made from, so each worker makes its own
+        return {k: v for k, v in self.__dict__.items() if k not in ("starts", "block_max")} | {"words": {}}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._arrange()
+
     def _vote(self, similarity: np.ndarray, chosen: np.ndarray) -> float:
         """Share of toxic neighbours, weighted by similarity and drawn a little to the
         share in the corpus."""
         weight = similarity * self.weight[chosen]
         return float(((weight * self.toxic[chosen]).sum() + 0.2 * self.prior) / (weight.sum() + 0.2))
 
+    def _ids(self, word: bytes) -> tuple[int, ...]:
+        known, others = self.term_ids, self.others
+        ids = (known.get(t, len(known) + crc32(t.encode()) % others if others else -1) for t in word_terms(word))
+        return tuple(i for i in ids if i >= 0)
+
     def vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-        """Term ids and weights of length one; empty without a known term."""
+        """Ids and weights of the terms that examples have; all terms of the text
+        together have length one."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        known, counts = self.words, Counter()
+        counts: Counter[bytes] = Counter()
         for block in word_blocks(text or b""):
-            for word in set(block).difference(known):
-                known[word] = tuple(self.term_ids[t] for t in word_terms(word) if t in self.term_ids)
-            for ids in filter(None, map(known.__getitem__, block)):
-                counts.update(ids)
-        terms = np.fromiter(counts.keys(), np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
-        return terms, weights / max(np.sqrt((weights**2).sum()), 1e-12)
+            counts.update(block)
+        for word in set(counts).difference(self.words):
+            self.words[word] = self._ids(word)
+        ids = list(map(self.words.__getitem__, counts))
+        times = np.repeat(np.fromiter(counts.values(), float, len(counts)), np.fromiter(map(len, ids), np.int64, len(ids)))
+        terms, at = np.unique(np.fromiter(chain.from_iterable(ids), np.int64, len(times)), return_inverse=True)
+        weights = (1 + np.log(np.bincount(at, times, len(terms)))) * self.idf[terms]
+        weights /= max(np.sqrt((weights**2).sum()), 1e-12)
+        shared = terms < len(self.term_ids)
+        return terms[shared], weights[shared]
+
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of all examples in ``blocks``."""
+        keys = (blocks[:, None] * len(self.term_ids) + terms).ravel()
+        starts = self.starts[keys]
+        sizes = self.starts[keys + 1] - starts
+        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        every = np.bincount(self.columns[at], self.values[at] * np.repeat(np.tile(weights, len(blocks)), sizes), len(self.ids))
+        places = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        places = places[places < len(self.ids)]
+        return places, every[places]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of highest cosine, ties to the earlier one, and the cosines."""
-        bounds = weights @ self.block_max[terms]
+        bounds = weights @ self.block_max[terms] + 1e-9
         places, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(scores) == k and bounds[block] < scores[-1]:
-                break
-            here = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            places = np.concatenate([places, here])
-            scores = np.concatenate([scores, weights @ self.postings[terms, here[0] : here[-1] + 1]])
+        left, step = np.argsort(-bounds, kind="stable"), 4
+        while len(left):
+            here, there = self._cosines(terms, weights, left[:step])
+            places, scores = np.concatenate([places, here]), np.concatenate([scores, there])
             best = np.lexsort((places, -scores))[:k]
             places, scores = places[best], scores[best]
+            left, step = left[step:], 4 * step
+            if len(scores) == k:
+                left = left[bounds[left] >= scores[-1]]
         return places, scores
 
     def judge(self, text: bytes | None, k: int = NEIGHBOURS) -> tuple[float, list[int], list[float]]:
@@ -129,9 +192,10 @@ class ExampleIndex:
         return self._vote(scores[near], places[near]), self.ids[places[near]].tolist(), scores[near].tolist()
 
 
-def build_index(examples: DataFrame, per_class: int = EXAMPLES_PER_CLASS, vocabulary: int = VOCABULARY) -> ExampleIndex:
+def build_index(examples: DataFrame, documents: DataFrame | None = None, per_class: int = EXAMPLES_PER_CLASS) -> ExampleIndex:
     """The index over ``examples`` (doc_id, text, toxic).  Of each class the
-    ``per_class`` rows with the smallest hash of doc_id are used."""
+    ``per_class`` rows with the smallest hash of doc_id are used.  The rarity of terms
+    is taken from ``documents`` (text), by default from the examples."""
     known = examples.where("toxic in (0, 1) and doc_id is not null").select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("binary").alias("text")
     )
@@ -152,12 +216,20 @@ def build_index(examples: DataFrame, per_class: int = EXAMPLES_PER_CLASS, vocabu
         seen < n, (n - seen) * F.log((n - seen) / (n * (1 - rate)))
     ).otherwise(0.0)
     evidence = 2 * (part(F.col("a"), n1) + part(F.col("b"), n0))
-    ratio = (F.col("a") + 0.5) / n1 / ((F.col("b") + 0.5) / n0)
-    telling = terms.withColumn("evidence", evidence).where((F.col("evidence") >= MIN_EVIDENCE) & (ratio >= MIN_RATIO) & (F.col("a") >= MIN_SHARE * n1))
-    found = telling.orderBy(F.desc("evidence"), "term").limit(vocabulary).collect()
-    idf = {r["term"]: float(np.log((1 + n1 + n0) / (1 + r["a"] + r["b"])) + 1) for r in found}
+    toxic_more = F.col("a") * n0 > F.col("b") * n1
+    emphasis = 1 + EMPHASIS * F.when(toxic_more, F.sqrt(F.greatest(evidence, F.lit(0.0)))).otherwise(0.0)
+    texts = (examples if documents is None else documents).select(F.col("text").cast("binary").alias("text"))
+    total = texts.count()
+    counted = texts.mapInArrow(_document_counts, "term string, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+    rarity = F.log((1 + total) / (1 + F.col("documents"))) + 1
+    weighed = stored(counted.join(terms.select("term", emphasis.alias("emphasis")), "term", "left").select("term", rarity.alias("idf"), "emphasis"), "term-weights")
+    idf = {r["term"]: r["idf"] * r["emphasis"] for r in weighed.where("emphasis is not null").orderBy("term").toLocalIterator()}
+    others = weighed.where("emphasis is null").groupBy((F.crc32(F.col("term").cast("binary")) % OTHER_TERMS).alias("place")).agg(F.min("idf").alias("idf"))
+    other_idf = np.full(OTHER_TERMS, np.log(1 + total) + 1)
+    for row in others.collect():
+        other_idf[row["place"]] = row["idf"]
     represents = (totals.get(0, 0) / n0) / max(totals.get(1, 0) / n1, 1e-9) if used[1] and used[0] else 1.0
-    return ExampleIndex(idf, rows, represents)
+    return ExampleIndex(idf, rows, represents, other_idf)
 
 
 def _judge_batches(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -187,7 +259,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scores = toxicity_scores(docs, build_index(docs.join(labels, "doc_id")))
+    scores = toxicity_scores(docs, build_index(docs.join(labels, "doc_id"), docs))
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "examples", "cosines"
     )

@@ -95,13 +95,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity.toxicity_scores(table, blank).collect()} == {0.0}
 
 
+def test_all_terms_of_a_text_count(spark):
+    # "mild" tells nothing about toxicity, yet texts that share it are near each other
+    rows = [(i, f"mild word{i} today", i % 2) for i in range(40)] + [(100, "other things here", 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.build_index(table)
+    assert index.judge(b"word7 unseen")[1][0] == 7
+    assert 100 not in index.judge(b"mild")[1] and len(index.judge(b"mild")[1]) == toxicity.NEIGHBOURS
+    assert index.judge(b"mild today")[2][0] > index.judge(b"mild today unseen unheard")[2][0]
+
+
 def test_block_maxima_find_the_exact_nearest():
     rng = random.Random(8)
     examples = [(i, i % 2, " ".join(rng.choices([f"w{k}" for k in range(40)], k=9)).encode()) for i in range(500)]
     index = toxicity.ExampleIndex({f"w{k}": 1.0 + k / 40 for k in range(40)}, examples)
     for _, _, text in examples[:30]:
         terms, weights = index.vector(text)
-        every = weights @ index.postings[terms][:, : len(examples)]
+        ours = dict(zip(terms.tolist(), weights))
+        every = [sum(ours.get(t, 0) * w for t, w in zip(*index.vector(other))) for _, _, other in examples]
         assert np.allclose(index.nearest(terms, weights, 15)[1], np.sort(every)[::-1][:15])
 
 
