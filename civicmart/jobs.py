@@ -60,6 +60,13 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(list(wh.row_counts().items()), "table_name string, row_count bigint")
 
 
+def warehouse_install(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the twelve tables from their declarations in a new folder, then fill them."""
+    from civicmart.plans.declarations import install_warehouse
+
+    return install_warehouse(TableStore(spark, shared_location(spark, "installed-warehouse")), raw_tables(spark, source_dir))
+
+
 # ---- analytic reports -------------------------------------------------------
 
 DEFAULT_AS_OF = None
@@ -194,6 +201,22 @@ def department_volume_forecast(spark: SparkSession, source_dir: str) -> DataFram
     return forecast.department_volume_forecast(wh.fact, wh.dim_request_detail)
 
 
+def department_closing_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of steady daily closings of each department."""
+    from civicmart.plans import closing_shifts
+
+    wh = warehouse_for(spark, source_dir)
+    return closing_shifts.department_closing_shifts(wh.fact, wh.dim_request_detail, wh.settings.open_years)
+
+
+def request_type_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request types that follow each other within 30 days at many places."""
+    from civicmart.plans import type_sequences
+
+    wh = warehouse_for(spark, source_dir)
+    return type_sequences.request_type_sequences(wh.fact, wh.dim_request_detail)
+
+
 # ---- load steps -------------------------------------------------------------
 
 def stage_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,6 +275,13 @@ def street_intersection_parse(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def location_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows without neighborhood or zip code, completed from their address."""
+    from civicmart.plans import gap_fill
+
+    return gap_fill.location_gap_fill(warehouse_for(spark, source_dir).stage)
+
+
 # ---- load checks ------------------------------------------------------------
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,6 +502,42 @@ def reopened_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_history.reopened_cases(stage, _latest_cases(spark, source_dir), raw_tables(spark, source_dir).updates)
 
 
+def case_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the status of each case over time; ``case_history.status_at`` looks
+    up any moment in it."""
+    from civicmart.plans import case_history
+
+    history = case_history.case_status_history(
+        warehouse_for(spark, source_dir).stage, _latest_cases(spark, source_dir), raw_tables(spark, source_dir).updates
+    )
+    store = TableStore(spark, shared_location(spark, "case-history"))
+    store.overwrite(history, "case_status_history")
+    return store.read("case_status_history")
+
+
+def open_cases_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open cases of each department at the end of each month, from the status history."""
+    from civicmart.plans import case_history
+
+    return case_history.open_cases_by_month(case_status_history(spark, source_dir), _latest_cases(spark, source_dir))
+
+
+def expected_time_to_close(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Median hours to close by request type as of a moment (by default, now)."""
+    from civicmart.plans import time_to_close
+
+    return time_to_close.expected_time_to_close(
+        _latest_cases(spark, source_dir), as_of or dt.datetime.now().replace(microsecond=0)
+    )
+
+
+def incident_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases of one type reported close to each other in place and time."""
+    from civicmart.plans import incidents
+
+    return incidents.incident_groups(_latest_cases(spark, source_dir))
+
+
 def sla_due_soon(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Open cases that fall due within a day of ``as_of`` (by default, now)."""
     from civicmart.plans import case_history

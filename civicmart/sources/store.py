@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicmart.config import shared_location
+
 
 class TableStore:
     """Named Parquet tables under one root folder (``<root>/<name>``)."""
@@ -73,6 +75,27 @@ class TableStore:
         declared = self._declaration(name)
         self.create(name, T.StructType.fromJson(declared["schema"]), declared["partition_by"])
 
+    def declare(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+        """A new table without rows.  Its columns may be required (not nullable) and have
+        a default, text under ``default`` in their metadata; a table that exists stays."""
+        if self.exists(f"_tables/{name}.json"):
+            raise ValueError(f"table {name} exists already")
+        self.create(name, schema, partition_by)
+        # the frame written for the table has lost what only a declaration knows
+        self.write_marker(f"_tables/{name}.json", json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)}))
+
+    def declared_columns(self, name: str) -> T.StructType:
+        return T.StructType.fromJson(self._declaration(name)["schema"])
+
+    def insert(self, df: DataFrame, name: str) -> None:
+        """Add the rows of ``df`` to a declared table.  A column that ``df`` lacks takes its
+        default, or NULL."""
+        declared = self.declared_columns(name)
+        df.select(*[
+            (F.col(c.name) if c.name in df.columns else F.lit(c.metadata.get("default"))).cast(c.dataType).alias(c.name)
+            for c in declared
+        ]).write.mode("append").partitionBy(*self._declaration(name)["partition_by"]).parquet(self.path(name))
+
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Add files to the table; existing files are untouched."""
         if not self.exists(f"_tables/{name}.json"):
@@ -105,3 +128,20 @@ class TableStore:
         if not fs.exists(path):
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(path))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: later steps reuse
+    it, and a lost executor never recomputes what led to it."""
+    path = shared_location(df.sparkSession, name)
+    df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that ``stored`` wrote, once nothing reads it any more."""
+    folder, name = table.stored_at.rsplit("/", 1)
+    path, fs = TableStore(table.sparkSession, folder)._hadoop(name)
+    fs.delete(path, True)

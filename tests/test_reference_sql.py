@@ -22,6 +22,7 @@ ORDERED = {"top_reasons", "resolution_time_by_reason", "sla_compliance_by_depart
 PARAMETERS = {
     "top_reasons": {"as_of": dt.date(2022, 1, 1)},
     "open_backlog_by_department": {"as_of": dt.datetime(2022, 1, 1)},
+    "expected_time_to_close": {"as_of": dt.datetime(2022, 1, 1)},
     "sla_due_soon": {"as_of": dt.datetime(2022, 6, 15, 12)},
 }
 SQL = reference_queries()
