@@ -24,6 +24,7 @@ _POS = "__seq_position"
 # Rows are dealt into parts of about this many bytes, by Spark's estimate of their size.
 PARTITION_BYTES = 256 << 20
 MOST_PARTITIONS = 100_000
+UNKNOWN_SIZE = 1 << 60  # Spark's estimate is beyond this when it knows nothing
 
 
 def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
@@ -31,7 +32,7 @@ def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
         return num_partitions
     least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return max(least, min(size // PARTITION_BYTES, MOST_PARTITIONS))
+    return least if size >= UNKNOWN_SIZE else max(least, min(size // PARTITION_BYTES, MOST_PARTITIONS))
 
 
 def with_sequential_ids(
