@@ -31,6 +31,7 @@ FEATURES = 512
 MAX_FALSE_ALARMS = 0.002
 MIN_QUALITY = 0.5
 CACHED_WORDS = 100_000
+PIECE_BYTES = 64  # longer words, as in text without spaces, count as pieces of this length
 
 
 def _votes() -> dict[str, Column]:
@@ -77,6 +78,9 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
 _RUNS = [(re.compile(p), r) for p, r in (("[^\\W\\d_]*[A-ZÀ-Þ]{2,}[^\\W\\d_]*", "X"), ("[^\\W\\d_]+", "x"), ("\\d+", "9"))]
 
 
+_PIECES = re.compile(rb"\S{1,%d}" % PIECE_BYTES)
+
+
 class ShapeScorer:
     """Logistic score of hashed word shapes; broadcast, it remembers frequent words."""
 
@@ -86,7 +90,7 @@ class ShapeScorer:
 
     def _shape(self, word: bytes) -> int:
         """The feature of a word: its letters' case, digits and punctuation."""
-        shape = word[:64].decode("utf-8", "replace")
+        shape = word.decode("utf-8", "ignore")
         for pattern, short in _RUNS:
             shape = pattern.sub(short, shape)
         return 2 + zlib.crc32(shape.encode()) % (FEATURES - 2)
@@ -95,6 +99,8 @@ class ShapeScorer:
         """Share of the words with each shape; feature 0 is constant, feature 1 the
         share of words that repeat the one before."""
         words = text.split()
+        if max(map(len, words), default=0) > PIECE_BYTES:
+            words = _PIECES.findall(text)
         if len(self.shapes) > CACHED_WORDS:
             self.shapes.clear()
         for word in set(words).difference(self.shapes):

@@ -7,23 +7,17 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmart.config import shared_location
+from civicmart.sources.store import discard, stored
 
 SLICE_ROWS = 500
 
+__all__ = ["discard", "in_slices", "read_table", "stored"]
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back: later steps reuse
-    it, and a lost executor never recomputes what led to it."""
-    path = shared_location(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that a worker never holds the results of
     thousands of texts at once."""

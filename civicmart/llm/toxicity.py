@@ -1,12 +1,13 @@
 """Toxicity by the nearest labelled examples.
 
 A bounded number of labelled documents serve as examples.  Terms are words and word
-beginnings; all terms of a text count, by their rarity among all documents, and those
-that are more frequent in toxic examples than in clean ones count more.  A document's
-score comes from the examples with the highest TF-IDF cosine, found exactly in an
-inverted index: examples lie in blocks, every term knows its largest weight in each
-block, and blocks that cannot hold a nearer example than those already found are
-passed over.
+beginnings.  All terms of a text count, by their rarity among all documents, and those that are
+more frequent in toxic examples than in clean ones count more.  A term that no example has only
+makes a text less like all of them; it weighs like a term of a single document, so nothing has
+to be known about it.  A document's score comes from the examples with the highest
+TF-IDF cosine, found exactly in an inverted index.  Examples lie in blocks.  Terms that few
+examples have are added up first; for frequent terms their largest weight in each block tells
+which blocks can still hold a nearer example, and only those are looked at.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,14 @@ from civicmart.llm.decontaminate import word_blocks
 from civicmart.llm.tables import read_table, stored
 
 EXAMPLES_PER_CLASS = 1500
-EMPHASIS = 0.3  # extra weight of a term by the root of its log-likelihood ratio
-OTHER_TERMS = 1 << 18  # groups in which the terms that no example has are counted
+EMPHASIS = 0.5  # extra weight of a term by the root of its log-likelihood ratio
 BEGINNINGS = (4, 5, 6)  # letters of a word that are a term of their own
 NEIGHBOURS = 15
 BLOCK = 64
+FREQUENT = 1 / 32  # share of the examples from which on a term is frequent
+TEXTS = 128  # texts that are scored together
 TOXIC_FROM = 0.7
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 
 
 def word_terms(word: bytes) -> list[str]:
@@ -42,86 +43,121 @@ def word_terms(word: bytes) -> list[str]:
     return [text, *(f"{text[:n]}*" for n in BEGINNINGS if len(text) > n)]
 
 
-def _text_terms(text: bytes | None) -> Counter[str]:
-    words = Counter(w for block in word_blocks(text or b"") for w in block)
-    terms: Counter[str] = Counter()
-    for word, count in words.items():
-        for term in word_terms(word):
-            terms[term] += count
-    return terms
-
-
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch: in how many toxic and clean examples each term occurs."""
     for batch in batches:
         seen = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-            seen[toxic].update(_text_terms(text.as_py()).keys())
+            words = {w for block in word_blocks(text.as_py() or b"") for w in block}
+            seen[toxic].update({t for w in words for t in word_terms(w)})
         terms = list(seen[0].keys() | seen[1].keys())
         columns = [pa.array(terms, pa.string()), *(pa.array([seen[c][t] for t in terms], pa.int64()) for c in (1, 0))]
         yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents each term occurs, in parts that are to be added up."""
-    seen, known = Counter(), {}
-    rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["term", "documents"])
+class Vocabulary:
+    """Numbers of the known terms of words; those of words seen before are remembered."""
+
+    def __init__(self, terms: list[str]):
+        self.terms = {term: i for i, term in enumerate(terms)}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.rows: dict[bytes, int] = {}
+        self.table = np.empty((0, 1 + len(BEGINNINGS)), np.int32)
+
+    def __getstate__(self) -> dict:
+        return {"terms": list(self.terms)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__init__(**state)
+
+    def _learn(self, words: set[bytes]) -> None:
+        number, width, rows = self.terms.get, 1 + len(BEGINNINGS), []
+        for word in words:
+            ids = [number(term, -1) for term in word_terms(word)]
+            rows.append(ids + [-2] * (width - len(ids)))
+        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(rows))))
+        self.table = np.concatenate([self.table, np.array(rows, np.int32).reshape(-1, width)])
+
+    def counts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(text, term, times) for every known term of every text, in order; and for each text
+        the squared length of its unknown terms, each word's counted as its own."""
+        counted = []
+        for text in texts:
+            words: Counter[bytes] = Counter()
+            for block in word_blocks(text):
+                words.update(block)
+            counted.append(words)
+        if len(self.rows) > CACHED_WORDS:
+            self._forget()
+        self._learn(set().union(*counted).difference(self.rows))
+        sizes = np.fromiter(map(len, counted), np.int64, len(counted))
+        rows = np.fromiter(chain.from_iterable(map(self.rows.__getitem__, words) for words in counted), np.int64, sizes.sum())
+        times = np.fromiter(chain.from_iterable(words.values() for words in counted), float, len(rows))
+        terms = self.table[rows]
+        known = terms >= 0
+        places = np.repeat(np.arange(len(counted)) * len(self.terms), sizes)[:, None] + terms
+        place, at = np.unique(places[known], return_inverse=True)
+        size = max(len(self.terms), 1)
+        unknown = np.bincount(np.repeat(np.arange(len(counted)), sizes), (1 + np.log(times)) ** 2 * (terms == -1).sum(1), len(counted))
+        return place // size, place % size, np.bincount(at, np.repeat(times, known.sum(1)), len(place)), unknown
+
+
+def _document_counts(batches: Iterator[pa.RecordBatch], known: Broadcast) -> Iterator[pa.RecordBatch]:
+    """In how many documents each known term occurs, in parts that are to be added up."""
+    vocabulary: Vocabulary = known.value
+    seen = np.zeros(len(vocabulary.terms), np.int64)
     for batch in batches:
-        for text in batch.column(0):
-            words = {w for block in word_blocks(text.as_py() or b"") for w in block}
-            for word in words.difference(known):
-                known[word] = word_terms(word)
-            seen.update(set(chain.from_iterable(map(known.__getitem__, words))))
-            if len(seen) > CACHED_WORDS or len(known) > CACHED_WORDS:
-                yield rows()
-                seen.clear()
-                known.clear()
-    yield rows()
+        for start in range(0, batch.num_rows, TEXTS):
+            texts = [text.as_py() or b"" for text in batch.column(0)[start : start + TEXTS]]
+            seen += np.bincount(vocabulary.counts(texts)[1], minlength=len(seen))
+    some = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(seen[some], pa.int64())], ["id", "documents"])
 
 
 class ExampleIndex:
     """Block-max inverted index over the examples' TF-IDF vectors."""
 
-    def __init__(
-        self, idf: dict[str, float], examples: list[tuple[int, int, bytes | None]], clean_weight: float = 1.0, other_idf: np.ndarray | None = None
-    ):
-        """``idf`` weighs the terms of the examples, ``other_idf`` all others, by their
-        checksum.  ``examples`` are (doc_id, toxic, text); ``clean_weight`` is how many
+    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, bytes | None]], clean_weight: float = 1.0, unknown_idf: float | None = None):
+        """``idf`` weighs every term that examples have, ``unknown_idf`` (by default, the largest
+        of these) all others.  ``examples`` are (doc_id, toxic, text); ``clean_weight`` is how many
         clean documents of the corpus each clean example stands for, per toxic one."""
-        self.term_ids = {term: i for i, term in enumerate(idf)}
-        self.others = 0 if other_idf is None else len(other_idf)
-        self.idf = np.concatenate([np.array(list(idf.values()), float), other_idf if self.others else np.empty(0)])
-        self.words: dict[bytes, tuple[int, ...]] = {}
-        rows = [(self.vector(text), doc_id, toxic) for doc_id, toxic, text in examples]
+        self.unknown_idf = max(idf.values(), default=1.0) if unknown_idf is None else unknown_idf
+        self.vocabulary, self.idf = Vocabulary(list(idf)), np.array(list(idf.values()), float)
+        example, term, value = self.vectors([text or b"" for _, _, text in examples])
         # neighbours in this order share their heaviest term, which keeps block maxima low
-        rows.sort(key=lambda r: (int(r[0][0][r[0][1].argmax()]) if len(r[0][0]) else -1, r[1]))
-        self.ids = np.array([r[1] for r in rows], np.int64)
-        self.toxic = np.array([r[2] for r in rows], float)
+        heaviest, first = np.full(len(examples), -1), np.lexsort((term, -value, example))
+        starts = np.unique(example[first], return_index=True)[1]
+        heaviest[example[first[starts]]] = term[first[starts]]
+        order = np.lexsort(([doc_id for doc_id, _, _ in examples], heaviest)) if examples else np.empty(0, np.int64)
+        self.ids = np.array([examples[i][0] for i in order], np.int64)
+        self.toxic = np.array([examples[i][1] for i in order], float)
         self.weight = np.where(self.toxic > 0, 1.0, clean_weight)
-        # the weights by block, then term, then example
-        sizes = [len(r[0][0]) for r in rows]
-        column = np.repeat(np.arange(len(rows)), sizes)
-        term = np.concatenate([np.empty(0, np.int64), *(r[0][0] for r in rows)])
-        value = np.concatenate([np.empty(0), *(r[0][1] for r in rows)])
-        place = column // BLOCK * len(idf) + term
-        order = np.lexsort((column, place))
-        self.columns, self.values, self.places = column[order].astype(np.int32), value[order], place[order]
+        by_term = np.argsort(term, kind="stable")
+        self.columns, self.values = np.argsort(order)[example[by_term]].astype(np.int32), value[by_term]
+        self.sizes = np.bincount(term, minlength=len(idf))
         self._arrange()
-        self.prior = float((self.toxic * self.weight).sum() / max(self.weight.sum(), 1e-9)) if rows else 0.0
-        bare = np.array([not len(r[0][0]) for r in rows], bool)
+        self.prior = float((self.toxic * self.weight).sum() / max(self.weight.sum(), 1e-9)) if examples else 0.0
+        bare = heaviest[order] < 0
         self.bare_score = self._vote(np.full(int(bare.sum()), 1.0), bare)
 
     def _arrange(self) -> None:
-        """Where each term's weights begin in each block, and the largest of them."""
-        terms, blocks = len(self.term_ids), -(-len(self.ids) // BLOCK)
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(self.places, minlength=blocks * terms))]).astype(np.int32)
-        self.block_max = np.zeros((terms, blocks))
-        if terms:
-            np.maximum.at(self.block_max, (self.places % terms, self.places // terms), self.values)
+        """A matrix of the frequent terms' weights, and the largest of each block."""
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        frequent = np.flatnonzero(self.sizes > FREQUENT * len(self.ids))
+        self.row = np.full(len(self.sizes), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        width = -(-len(self.ids) // BLOCK) * BLOCK
+        self.matrix = np.zeros((len(frequent), width))
+        for row, term in enumerate(frequent):
+            part = slice(self.starts[term], self.starts[term] + self.sizes[term])
+            self.matrix[row, self.columns[part]] = self.values[part]
+        self.block_max = self.matrix.reshape(len(frequent), width // BLOCK, BLOCK).max(2, initial=0)
 
     def __getstate__(self) -> dict:
-        # far larger than what they are made from, so each worker makes its own
-        return {k: v for k, v in self.__dict__.items() if k not in ("starts", "block_max")} | {"words": {}}
+        # larger than what they are made from, so each worker makes its own
+        return {k: v for k, v in self.__dict__.items() if k not in ("starts", "row", "matrix", "block_max")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -133,69 +169,54 @@ class ExampleIndex:
         weight = similarity * self.weight[chosen]
         return float(((weight * self.toxic[chosen]).sum() + 0.2 * self.prior) / (weight.sum() + 0.2))
 
-    def _ids(self, word: bytes) -> tuple[int, ...]:
-        known, others = self.term_ids, self.others
-        ids = (known.get(t, len(known) + crc32(t.encode()) % others if others else -1) for t in word_terms(word))
-        return tuple(i for i in ids if i >= 0)
-
-    def vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and weights of the terms that examples have; all terms of the text
-        together have length one."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        counts: Counter[bytes] = Counter()
-        for block in word_blocks(text or b""):
-            counts.update(block)
-        for word in set(counts).difference(self.words):
-            self.words[word] = self._ids(word)
-        ids = list(map(self.words.__getitem__, counts))
-        times = np.repeat(np.fromiter(counts.values(), float, len(counts)), np.fromiter(map(len, ids), np.int64, len(ids)))
-        terms, at = np.unique(np.fromiter(chain.from_iterable(ids), np.int64, len(times)), return_inverse=True)
-        weights = (1 + np.log(np.bincount(at, times, len(terms)))) * self.idf[terms]
-        weights /= max(np.sqrt((weights**2).sum()), 1e-12)
-        shared = terms < len(self.term_ids)
-        return terms[shared], weights[shared]
-
-    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of all examples in ``blocks``."""
-        keys = (blocks[:, None] * len(self.term_ids) + terms).ravel()
-        starts = self.starts[keys]
-        sizes = self.starts[keys + 1] - starts
-        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        every = np.bincount(self.columns[at], self.values[at] * np.repeat(np.tile(weights, len(blocks)), sizes), len(self.ids))
-        places = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        places = places[places < len(self.ids)]
-        return places, every[places]
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine, ties to the earlier one, and the cosines."""
-        bounds = weights @ self.block_max[terms] + 1e-9
-        places, scores = np.empty(0, np.int64), np.empty(0)
-        left, step = np.argsort(-bounds, kind="stable"), 4
-        while len(left):
-            here, there = self._cosines(terms, weights, left[:step])
-            places, scores = np.concatenate([places, here]), np.concatenate([scores, there])
-            best = np.lexsort((places, -scores))[:k]
-            places, scores = places[best], scores[best]
-            left, step = left[step:], 4 * step
-            if len(scores) == k:
-                left = left[bounds[left] >= scores[-1]]
-        return places, scores
-
-    def judge(self, text: bytes | None, k: int = NEIGHBOURS) -> tuple[float, list[int], list[float]]:
-        """Score from 0 to 1, and the examples it rests on with their cosines."""
-        terms, weights = self.vector(text)
-        if not len(terms) or not len(self.ids):
-            return (self.bare_score if len(self.ids) else self.prior), [], []
-        places, scores = self.nearest(terms, weights, k)
-        near = scores > 0
-        return self._vote(scores[near], places[near]), self.ids[places[near]].tolist(), scores[near].tolist()
+    def vectors(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, term, weight) for every known term; all terms of a text together have length one."""
+        text, term, times, unknown = self.vocabulary.counts(texts)
+        weight = (1 + np.log(times)) * self.idf[term]
+        length = np.sqrt(np.bincount(text, weight**2, len(texts)) + unknown * self.unknown_idf**2)
+        return text, term, weight / length[text]
+
+    def cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int, k: int) -> np.ndarray:
+        """Cosines of ``count`` texts with the examples.  Those of examples that cannot be among
+        a text's ``k`` nearest may be too low."""
+        width = self.matrix.shape[1]
+        rare = self.row[term] < 0
+        sizes = self.sizes[term[rare]]
+        at = np.repeat(self.starts[term[rare]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores = np.bincount(
+            np.repeat(text[rare] * width, sizes) + self.columns[at], self.values[at] * np.repeat(weight[rare], sizes), count * width
+        ).reshape(count, width)
+        frequent = np.zeros((count, len(self.matrix)))
+        frequent[text[~rare], self.row[term[~rare]]] = weight[~rare]
+        reachable = frequent @ self.block_max + scores.reshape(count, width // BLOCK, BLOCK).max(2, initial=0) + 1e-9
+        for turn, block in enumerate(np.argsort(-reachable.sum(0))):
+            if turn % 8 == 0:
+                # what is known so far can only grow, so the k-th best is a lower limit
+                least = np.partition(scores, -k, 1)[:, -k] if k <= width else np.zeros(count)
+            texts, part = np.flatnonzero(reachable[:, block] >= least), slice(block * BLOCK, (block + 1) * BLOCK)
+            scores[texts, part] += frequent[texts] @ self.matrix[:, part]
+        return scores[:, : len(self.ids)]
+
+    def judge(self, texts: list[bytes], k: int = NEIGHBOURS) -> list[tuple[float, list[int], list[float]]]:
+        """For each text its score from 0 to 1, and the examples it rests on with their cosines,
+        nearest first."""
+        if not len(self.ids):
+            return [(self.prior, [], [])] * len(texts)
+        text, term, weight = self.vectors(texts)
+        judged = []
+        for number, scores in enumerate(self.cosines(text, term, weight, len(texts), k)):
+            near = np.flatnonzero(scores >= max(np.partition(scores, -k)[-k] if k < len(scores) else 0, 1e-12))
+            near = near[np.lexsort((near, -scores[near]))[:k]]
+            known = len(near) or (text == number).any()
+            score = self._vote(scores[near], near) if known else self.bare_score
+            judged.append((score, self.ids[near].tolist(), scores[near].tolist()))
+        return judged
 
 
 def build_index(examples: DataFrame, documents: DataFrame | None = None, per_class: int = EXAMPLES_PER_CLASS) -> ExampleIndex:
-    """The index over ``examples`` (doc_id, text, toxic).  Of each class the
-    ``per_class`` rows with the smallest hash of doc_id are used.  The rarity of terms
-    is taken from ``documents`` (text), by default from the examples."""
+    """The index over ``examples`` (doc_id, text, toxic).  Of each class about ``per_class`` rows
+    are used, chosen by a hash of doc_id.  The rarity of terms is taken from ``documents``
+    (text), by default from the examples."""
     known = examples.where("toxic in (0, 1) and doc_id is not null").select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("binary").alias("text")
     )
@@ -218,28 +239,29 @@ def build_index(examples: DataFrame, documents: DataFrame | None = None, per_cla
     evidence = 2 * (part(F.col("a"), n1) + part(F.col("b"), n0))
     toxic_more = F.col("a") * n0 > F.col("b") * n1
     emphasis = 1 + EMPHASIS * F.when(toxic_more, F.sqrt(F.greatest(evidence, F.lit(0.0)))).otherwise(0.0)
+    # bounded by the number of examples
+    emphases = {r["term"]: r["emphasis"] for r in terms.select("term", emphasis.alias("emphasis")).orderBy("term").toLocalIterator()}
     texts = (examples if documents is None else documents).select(F.col("text").cast("binary").alias("text"))
     total = texts.count()
-    counted = texts.mapInArrow(_document_counts, "term string, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
-    rarity = F.log((1 + total) / (1 + F.col("documents"))) + 1
-    weighed = stored(counted.join(terms.select("term", emphasis.alias("emphasis")), "term", "left").select("term", rarity.alias("idf"), "emphasis"), "term-weights")
-    idf = {r["term"]: r["idf"] * r["emphasis"] for r in weighed.where("emphasis is not null").orderBy("term").toLocalIterator()}
-    others = weighed.where("emphasis is null").groupBy((F.crc32(F.col("term").cast("binary")) % OTHER_TERMS).alias("place")).agg(F.min("idf").alias("idf"))
-    other_idf = np.full(OTHER_TERMS, np.log(1 + total) + 1)
-    for row in others.collect():
-        other_idf[row["place"]] = row["idf"]
+    vocabulary = texts.sparkSession.sparkContext.broadcast(Vocabulary(list(emphases)))
+    counted = texts.mapInArrow(partial(_document_counts, known=vocabulary), "id long, documents long").groupBy("id").agg(F.sum("documents").alias("documents"))
+    having = np.zeros(len(emphases))
+    for row in stored(counted, "term-documents").toLocalIterator():
+        having[row["id"]] = row["documents"]
+    idf = dict(zip(emphases, (np.log((1 + total) / (1 + having)) + 1) * np.array(list(emphases.values()))))
     represents = (totals.get(0, 0) / n0) / max(totals.get(1, 0) / n1, 1e-9) if used[1] and used[0] else 1.0
-    return ExampleIndex(idf, rows, represents, other_idf)
+    return ExampleIndex(idf, rows, represents, float(np.log((1 + total) / 2)) + 1)
 
 
 def _judge_batches(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        judged = [index.value.judge(text.as_py()) for text in batch.column(1)]
-        score, ids, cosines = zip(*judged) if judged else ((), (), ())
-        columns = [
-            pa.array(score, pa.float64()), pa.array(ids, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float64()))
-        ]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "score", "examples", "cosines"])
+        for start in range(0, batch.num_rows, TEXTS):
+            rows = batch.slice(start, TEXTS)
+            score, ids, cosines = zip(*index.value.judge([text.as_py() or b"" for text in rows.column(1)]))
+            columns = [
+                pa.array(score, pa.float64()), pa.array(ids, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float64()))
+            ]
+            yield pa.RecordBatch.from_arrays([rows.column(0), *columns], ["doc_id", "score", "examples", "cosines"])
 
 
 def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -76,6 +77,13 @@ def test_quality_tells_junk_from_prose(spark):
     assert quality.good_documents(docs.limit(0)).count() == 0
 
 
+def test_all_of_a_long_word_counts_for_quality():
+    scorer = quality.ShapeScorer()
+    same = "漢字かな交じり文" * 20
+    plain, noisy = (scorer.features((same + end).encode()) for end in ("漢字かな" * 30, "#$%&7*<>" * 30))
+    assert np.abs(plain - noisy).sum() > 0.2
+
+
 def test_toxicity_on_held_out_texts(spark):
     # made-up insults: words that begin with "vexo"
     rng = random.Random(6)
@@ -100,20 +108,39 @@ def test_all_terms_of_a_text_count(spark):
     rows = [(i, f"mild word{i} today", i % 2) for i in range(40)] + [(100, "other things here", 0)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     index = toxicity.build_index(table)
-    assert index.judge(b"word7 unseen")[1][0] == 7
-    assert 100 not in index.judge(b"mild")[1] and len(index.judge(b"mild")[1]) == toxicity.NEIGHBOURS
-    assert index.judge(b"mild today")[2][0] > index.judge(b"mild today unseen unheard")[2][0]
+    assert index.judge([b"word7 unseen"])[0][1][0] == 7
+    assert 100 not in index.judge([b"mild"])[0][1] and len(index.judge([b"mild"])[0][1]) == toxicity.NEIGHBOURS
+    assert index.judge([b"mild today"])[0][2][0] > index.judge([b"mild today unseen unheard"])[0][2][0]
+
+
+def _plain_vector(text: str, idf: dict[str, float], unknown: float) -> dict[str, float]:
+    terms, length = Counter(), 0.0
+    for word, times in Counter(text.split()).items():
+        for term in toxicity.word_terms(word.encode()):
+            if term in idf:
+                terms[term] += times
+            else:
+                length += ((1 + np.log(times)) * unknown) ** 2
+    weights = {t: (1 + np.log(n)) * idf[t] for t, n in terms.items()}
+    length = np.sqrt(length + sum(w * w for w in weights.values()))
+    return {t: w / length for t, w in weights.items()}
 
 
 def test_block_maxima_find_the_exact_nearest():
     rng = random.Random(8)
-    examples = [(i, i % 2, " ".join(rng.choices([f"w{k}" for k in range(40)], k=9)).encode()) for i in range(500)]
-    index = toxicity.ExampleIndex({f"w{k}": 1.0 + k / 40 for k in range(40)}, examples)
-    for _, _, text in examples[:30]:
-        terms, weights = index.vector(text)
-        ours = dict(zip(terms.tolist(), weights))
-        every = [sum(ours.get(t, 0) * w for t, w in zip(*index.vector(other))) for _, _, other in examples]
-        assert np.allclose(index.nearest(terms, weights, 15)[1], np.sort(every)[::-1][:15])
+    # one frequent word, and longer ones that share their beginnings
+    words = ["the", *(f"w{k}" for k in range(40)), *(f"stem{k}end" for k in range(30))]
+    text = lambda: " ".join(rng.choices(words, [40, *[1] * 70], k=9))
+    examples = [(i, i % 2, text()) for i in range(500)]
+    terms = sorted({t for _, _, x in examples for w in x.split() for t in toxicity.word_terms(w.encode())})
+    idf = {t: 1.0 + i / 40 for i, t in enumerate(terms)}
+    index = toxicity.ExampleIndex(idf, [(i, toxic, x.encode()) for i, toxic, x in examples], unknown_idf=3.0)
+    plain = {i: _plain_vector(x, idf, 3.0) for i, _, x in examples}
+    texts = [x for _, _, x in examples[:150]] + [f"{text()} new new stem7new" for _ in range(50)]
+    for x, (_, ids, cosines) in zip(texts, index.judge([x.encode() for x in texts])):
+        ours = _plain_vector(x, idf, 3.0)
+        every = {i: sum(ours.get(t, 0) * w for t, w in v.items()) for i, v in plain.items()}
+        assert np.allclose(cosines, sorted(every.values())[::-1][:15]) and np.allclose([every[i] for i in ids], cosines)
 
 
 @pytest.mark.parametrize("size", [3, 1500])
