@@ -1,10 +1,10 @@
 """Connected components by alternating large-star and small-star steps.
 
-Every step replaces a node's links by links to the smallest neighbour, so the
-links of a component turn into one star around its smallest node in a number of
-rounds that grows with the logarithm of its size.  No node's neighbours are ever
-gathered: minima are combined before the shuffle, and joins on a popular node
-can be split by adaptive execution.
+Links lead from a larger node to a smaller one.  Every step moves them on to smaller
+neighbours, so the links of a component turn into one star around its smallest node in a
+number of rounds that grows with the logarithm of its size.  No node's neighbours are ever
+gathered: minima are combined before the shuffle, and the links to a popular node are dealt
+into several keys.
 """
 
 from __future__ import annotations
@@ -14,20 +14,27 @@ from pyspark.sql import functions as F
 
 from civicmart.sources.store import discard, stored
 
+SHARES = 16  # keys over which the links to one node are dealt
+
+
+def _least(links: DataFrame) -> DataFrame:
+    """The smallest neighbour below each node that has one."""
+    return links.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("least"))
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("m"))
-    least = least.select("hub", F.least("hub", "m").alias("m"))
-    return both.join(least, F.col("a") == F.col("hub")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = _least(links).select("hub", "least", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    dealt = links.withColumn("share", F.pmod(F.xxhash64("a"), F.lit(SHARES)).cast("int"))
+    near = (dealt["b"] == least["hub"]) & (dealt["share"] == least["share"])
+    return dealt.join(least, near, "left").select("a", F.coalesce("least", "b").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them (a > b)."""
-    least = links.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("m"))
-    moved = links.join(least, F.col("a") == F.col("hub")).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least.select(F.col("hub").alias("a"), F.col("m").alias("b"))).distinct()
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = _least(links)
+    moved = links.join(least, F.col("a") == F.col("hub")).where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least.select(F.col("hub").alias("a"), F.col("least").alias("b"))).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
