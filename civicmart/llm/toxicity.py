@@ -32,7 +32,7 @@ EMPHASIS = 0.5  # extra weight of a term by the root of its log-likelihood ratio
 BEGINNINGS = (4, 5, 6)  # letters of a word that are a term of their own
 NEIGHBOURS = 15
 BLOCK = 64
-FREQUENT = 1 / 32  # share of the examples from which on a term is frequent
+FREQUENT = 1 / 12  # share of the examples from which on a term is frequent
 TEXTS = 128  # texts that are scored together
 TOXIC_FROM = 0.7
 CACHED_WORDS = 200_000
@@ -59,7 +59,14 @@ class Vocabulary:
     """Numbers of the known terms of words; those of words seen before are remembered."""
 
     def __init__(self, terms: list[str]):
-        self.terms = {term: i for i, term in enumerate(terms)}
+        self.terms = terms
+        # whole words, and beginnings by their length
+        self.numbers: dict[int, dict[str, int]] = {n: {} for n in (0, *BEGINNINGS)}
+        for number, term in enumerate(terms):
+            if term.endswith("*"):
+                self.numbers[len(term) - 1][term[:-1]] = number
+            else:
+                self.numbers[0][term] = number
         self._forget()
 
     def _forget(self) -> None:
@@ -67,18 +74,21 @@ class Vocabulary:
         self.table = np.empty((0, 1 + len(BEGINNINGS)), np.int32)
 
     def __getstate__(self) -> dict:
-        return {"terms": list(self.terms)}
+        return {"terms": self.terms}
 
     def __setstate__(self, state: dict) -> None:
         self.__init__(**state)
 
     def _learn(self, words: set[bytes]) -> None:
-        number, width, rows = self.terms.get, 1 + len(BEGINNINGS), []
-        for word in words:
-            ids = [number(term, -1) for term in word_terms(word)]
-            rows.append(ids + [-2] * (width - len(ids)))
-        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(rows))))
-        self.table = np.concatenate([self.table, np.array(rows, np.int32).reshape(-1, width)])
+        """One row per word: the numbers of its terms, -1 for unknown ones, -2 for none."""
+        texts = [word.decode("utf-8", "replace").lower() for word in words]
+        whole = self.numbers[0].get
+        columns = [[whole(text, -1) for text in texts]]
+        for length in BEGINNINGS:
+            known = self.numbers[length].get
+            columns.append([known(text[:length], -1) if len(text) > length else -2 for text in texts])
+        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(texts))))
+        self.table = np.concatenate([self.table, np.array(columns, np.int32).T])
 
     def counts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(text, term, times) for every known term of every text, in order; and for each text
@@ -119,13 +129,18 @@ def _document_counts(batches: Iterator[pa.RecordBatch], known: Broadcast) -> Ite
 class ExampleIndex:
     """Block-max inverted index over the examples' TF-IDF vectors."""
 
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, bytes | None]], clean_weight: float = 1.0, unknown_idf: float | None = None):
-        """``idf`` weighs every term that examples have, ``unknown_idf`` (by default, the largest
-        of these) all others.  ``examples`` are (doc_id, toxic, text); ``clean_weight`` is how many
-        clean documents of the corpus each clean example stands for, per toxic one."""
-        self.unknown_idf = max(idf.values(), default=1.0) if unknown_idf is None else unknown_idf
-        self.vocabulary, self.idf = Vocabulary(list(idf)), np.array(list(idf.values()), float)
-        example, term, value = self.vectors([text or b"" for _, _, text in examples])
+    def __init__(
+        self, terms: list[str], idf: np.ndarray, unknown_idf: float, examples: list[tuple[int, int, bytes | None]], clean_weight: float = 1.0
+    ):
+        """``idf`` weighs the ``terms`` that examples have, ``unknown_idf`` all others.
+        ``examples`` are (doc_id, toxic, text); ``clean_weight`` is how many clean documents of the
+        corpus each clean example stands for, per toxic one."""
+        self.vocabulary, self.idf, self.unknown_idf = Vocabulary(terms), idf, unknown_idf
+        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for start in range(0, len(examples), TEXTS):
+            text, term, weight = self.vectors([x or b"" for _, _, x in examples[start : start + TEXTS]])
+            parts.append((start + text, term, weight))
+        example, term, value = map(np.concatenate, zip(*parts))
         # neighbours in this order share their heaviest term, which keeps block maxima low
         heaviest, first = np.full(len(examples), -1), np.lexsort((term, -value, example))
         starts = np.unique(example[first], return_index=True)[1]
@@ -137,7 +152,7 @@ class ExampleIndex:
         by_term = np.argsort(term, kind="stable")
         self.columns, self.values = np.argsort(order)[example[by_term]].astype(np.int32), value[by_term]
         self.sizes = np.bincount(term, minlength=len(idf))
-        self._arrange()
+        self.matrix = None
         self.prior = float((self.toxic * self.weight).sum() / max(self.weight.sum(), 1e-9)) if examples else 0.0
         bare = heaviest[order] < 0
         self.bare_score = self._vote(np.full(int(bare.sum()), 1.0), bare)
@@ -156,12 +171,11 @@ class ExampleIndex:
         self.block_max = self.matrix.reshape(len(frequent), width // BLOCK, BLOCK).max(2, initial=0)
 
     def __getstate__(self) -> dict:
-        # larger than what they are made from, so each worker makes its own
+        # larger than what they are made from, so each worker makes its own when it needs them
         return {k: v for k, v in self.__dict__.items() if k not in ("starts", "row", "matrix", "block_max")}
 
     def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._arrange()
+        self.__dict__.update(state, matrix=None)
 
     def _vote(self, similarity: np.ndarray, chosen: np.ndarray) -> float:
         """Share of toxic neighbours, weighted by similarity and drawn a little to the
@@ -179,13 +193,15 @@ class ExampleIndex:
     def cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int, k: int) -> np.ndarray:
         """Cosines of ``count`` texts with the examples.  Those of examples that cannot be among
         a text's ``k`` nearest may be too low."""
+        if self.matrix is None:
+            self._arrange()
         width = self.matrix.shape[1]
         rare = self.row[term] < 0
         sizes = self.sizes[term[rare]]
         at = np.repeat(self.starts[term[rare]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         scores = np.bincount(
             np.repeat(text[rare] * width, sizes) + self.columns[at], self.values[at] * np.repeat(weight[rare], sizes), count * width
-        ).reshape(count, width)
+        ).reshape(count, width).astype(float)
         frequent = np.zeros((count, len(self.matrix)))
         frequent[text[~rare], self.row[term[~rare]]] = weight[~rare]
         reachable = frequent @ self.block_max + scores.reshape(count, width // BLOCK, BLOCK).max(2, initial=0) + 1e-9
@@ -239,18 +255,19 @@ def build_index(examples: DataFrame, documents: DataFrame | None = None, per_cla
     evidence = 2 * (part(F.col("a"), n1) + part(F.col("b"), n0))
     toxic_more = F.col("a") * n0 > F.col("b") * n1
     emphasis = 1 + EMPHASIS * F.when(toxic_more, F.sqrt(F.greatest(evidence, F.lit(0.0)))).otherwise(0.0)
-    # bounded by the number of examples
-    emphases = {r["term"]: r["emphasis"] for r in terms.select("term", emphasis.alias("emphasis")).orderBy("term").toLocalIterator()}
+    # as many as the examples have
+    weighed = terms.select("term", emphasis.alias("emphasis")).orderBy("term").toArrow()
+    names, emphases = weighed["term"].to_pylist(), weighed["emphasis"].to_numpy()
     texts = (examples if documents is None else documents).select(F.col("text").cast("binary").alias("text"))
     total = texts.count()
-    vocabulary = texts.sparkSession.sparkContext.broadcast(Vocabulary(list(emphases)))
-    counted = texts.mapInArrow(partial(_document_counts, known=vocabulary), "id long, documents long").groupBy("id").agg(F.sum("documents").alias("documents"))
-    having = np.zeros(len(emphases))
-    for row in stored(counted, "term-documents").toLocalIterator():
-        having[row["id"]] = row["documents"]
-    idf = dict(zip(emphases, (np.log((1 + total) / (1 + having)) + 1) * np.array(list(emphases.values()))))
+    vocabulary = texts.sparkSession.sparkContext.broadcast(Vocabulary(names))
+    counted = texts.mapInArrow(partial(_document_counts, known=vocabulary), "id long, documents long")
+    counted = counted.groupBy("id").agg(F.sum("documents").alias("documents")).toArrow()
+    having = np.zeros(len(names))
+    having[counted["id"].to_numpy()] = counted["documents"].to_numpy()
+    idf = lambda documents: np.log((1 + total) / (1 + documents)) + 1
     represents = (totals.get(0, 0) / n0) / max(totals.get(1, 0) / n1, 1e-9) if used[1] and used[0] else 1.0
-    return ExampleIndex(idf, rows, represents, float(np.log((1 + total) / 2)) + 1)
+    return ExampleIndex(names, idf(having) * emphases, float(idf(1)), rows, represents)
 
 
 def _judge_batches(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -134,7 +134,7 @@ def test_block_maxima_find_the_exact_nearest():
     examples = [(i, i % 2, text()) for i in range(500)]
     terms = sorted({t for _, _, x in examples for w in x.split() for t in toxicity.word_terms(w.encode())})
     idf = {t: 1.0 + i / 40 for i, t in enumerate(terms)}
-    index = toxicity.ExampleIndex(idf, [(i, toxic, x.encode()) for i, toxic, x in examples], unknown_idf=3.0)
+    index = toxicity.ExampleIndex(terms, np.array(list(idf.values())), 3.0, [(i, toxic, x.encode()) for i, toxic, x in examples])
     plain = {i: _plain_vector(x, idf, 3.0) for i, _, x in examples}
     texts = [x for _, _, x in examples[:150]] + [f"{text()} new new stem7new" for _ in range(50)]
     for x, (_, ids, cosines) in zip(texts, index.judge([x.encode() for x in texts])):
