@@ -201,12 +201,12 @@ class ExampleIndex:
         at = np.repeat(self.starts[term[rare]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         scores = np.bincount(
             np.repeat(text[rare] * width, sizes) + self.columns[at], self.values[at] * np.repeat(weight[rare], sizes), count * width
-        ).reshape(count, width).astype(float)
+        ).reshape(count, width).astype(float, copy=False)
         frequent = np.zeros((count, len(self.matrix)))
         frequent[text[~rare], self.row[term[~rare]]] = weight[~rare]
         reachable = frequent @ self.block_max + scores.reshape(count, width // BLOCK, BLOCK).max(2, initial=0) + 1e-9
         for turn, block in enumerate(np.argsort(-reachable.sum(0))):
-            if turn % 8 == 0:
+            if turn % 24 == 0:
                 # what is known so far can only grow, so the k-th best is a lower limit
                 least = np.partition(scores, -k, 1)[:, -k] if k <= width else np.zeros(count)
             texts, part = np.flatnonzero(reachable[:, block] >= least), slice(block * BLOCK, (block + 1) * BLOCK)
