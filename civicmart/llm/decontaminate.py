@@ -223,26 +223,51 @@ def cut_words(text: bytes, spans: list[list[int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_batches(batches: Iterator[pa.RecordBatch], automaton: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
-        texts = [
-            cut_words(text.as_py(), spans.as_py()) if len(spans) else text.as_py()
-            for text, spans in zip(batch.column(1), batch.column(2))
-        ]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), batch.column(2)], batch.schema.names)
+        texts, sizes, cuts = [], [], []
+        for text, size, cut in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            text = text.as_py()
+            n_words, spans, _ = automaton.value.scan(text or b"")
+            size = n_words if size is None else size
+            while spans:
+                # what stood around a passage can form another one
+                cut += sum(last - first + 1 for first, last in spans)
+                text = cut_words(text, spans)
+                spans = automaton.value.scan(text)[1]
+            texts.append(text)
+            sizes.append(size)
+            cuts.append(cut)
+        columns = [batch.column(0), pa.array(texts, pa.binary()), pa.array(sizes, pa.int64()), pa.array(cuts, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
 
 def without_benchmark_text(
-    docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, max_hit_share: float = MAX_HIT_SHARE
+    docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, max_hit_share: float = MAX_HIT_SHARE, block_words: int = BLOCK_ITEM_WORDS
 ) -> DataFrame:
-    """``docs`` with the hit words cut out of their texts.  Documents of which more
-    than ``max_hit_share`` is benchmark text are left out; all others keep their
-    columns, and texts without a hit stay byte for byte."""
-    hits = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s[1] - s[0] + 1)
-    found = benchmark_matches(docs, items, window).where(hits <= F.col("n_words") * max_hit_share)
-    rows = found.select("row", "text", "spans")
-    cut = rows.mapInArrow(_cut_batches, T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema]))
-    return cut.select(*[
+    """``docs`` with benchmark text cut out until none is left.  Documents that would lose
+    more than ``max_hit_share`` of their words are left out; all others keep their columns, and
+    texts without a hit stay byte for byte."""
+    spark = docs.sparkSession
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), F.col("text").cast("binary").alias("text"),
+        F.lit(None).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_cut"),
+    )
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
+    before, number = None, 0
+    while True:
+        for number, block in enumerate(_item_blocks(items, block_words)):
+            automaton = spark.sparkContext.broadcast(ItemAutomaton(block, window))
+            rows = (stored(rows, "cut-texts") if number else rows).mapInArrow(partial(_cut_batches, automaton=automaton), schema)
+        if not number:
+            break
+        # a cut for one block of items can join text of another
+        rows = stored(rows, "cut-texts")
+        total = rows.agg(F.sum("n_cut")).first()[0]
+        if total == before or not total:
+            break
+        before = total
+    return rows.where(F.col("n_cut") <= F.col("n_words") * max_hit_share).select(*[
         F.col("text").cast("string").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns
     ])
 
