@@ -2,7 +2,10 @@
 
 Each stage takes the documents that its predecessor kept.  ``run`` writes what a stage
 returns to the shared folder and reads it again for the next one, so a lost executor
-never repeats earlier stages.
+never repeats earlier stages.  A stage's table is removed once the next one is written.
+
+Null and empty texts count as documents without words.  Repeated rows and copies leave one
+document, the one with the smallest doc_id.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.llm import decontaminate, line_dedup, piece_codec, quality, simhash
-from civicmart.llm.tables import read_table, stored
+from civicmart.llm.tables import discard, read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -50,7 +53,10 @@ STAGES = [
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """All stages, one after the other, over the documents of ``source_dir``."""
-    docs = read_table(spark, source_dir, "documents")
+    docs, before = read_table(spark, source_dir, "documents"), None
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        if before is not None:
+            discard(before)
+        before = docs
     return STAGES[-1][1](spark, docs, source_dir)
