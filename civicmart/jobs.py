@@ -474,18 +474,13 @@ def stage_latest_case(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def case_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the case updates into the current-case table; rejects (unknown
+    """Merge the case updates into this session's current-case table; rejects (unknown
     case numbers) are written beside it."""
     from civicmart.plans import current_cases
 
     latest = _latest_cases(spark, source_dir)
-    store = TableStore(spark, shared_location(spark, "case-updates"))
-    merged, rejects = current_cases.apply_updates(
-        current_cases.initial_current_cases(latest), raw_tables(spark, source_dir).updates
-    )
-    store.overwrite(merged, "current_cases")
-    store.overwrite(rejects, "update_rejects")
-    return store.read("current_cases").select(*current_cases.CURRENT_COLUMNS)
+    store = TableStore(spark, _latest[_source_state(spark, source_dir)])
+    return current_cases.upsert_current_cases(store, latest, raw_tables(spark, source_dir).updates)
 
 
 def late_update_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -612,7 +607,7 @@ def fact_incremental_append(spark: SparkSession, source_dir: str, year: int = NE
     """Facts of the appended export year, appended into their open-year
     partitions (earlier ones included) after the dimensions are merged."""
     from civicmart.plans import facts, incremental
-    from civicmart.plans.warehouse import write_fact
+    from civicmart.plans.warehouse import report_left_out, write_fact
 
     store, settings, base, appended, loc, det, src = _merged_dimensions(spark, source_dir, year)
     base_facts = facts.fact_requests(base, loc, det, src, settings.first_open, settings.end_open)
@@ -621,7 +616,7 @@ def fact_incremental_append(spark: SparkSession, source_dir: str, year: int = NE
                                     "dim_location", settings)
     det = incremental.replace_table(store, incremental.merge_request_details(det, appended), "dim_request_detail", settings)
     src = incremental.replace_table(store, incremental.merge_sources(src, appended), "dim_source", settings)
-    log.info("facts left out: %s", facts.dropped_rows(appended, settings.first_open, settings.end_open).first().asDict())
+    report_left_out(store, appended, settings)
     new_facts = facts.fact_requests(appended, loc, det, src, settings.first_open, settings.end_open)
     staged = f"fact_append/{year}"
     store.overwrite(new_facts, staged)

@@ -6,7 +6,6 @@ over.  A run that stops part-way is finished by the next one, from the same rows
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,9 +15,7 @@ from civicmart.functions import date_key, time_key
 from civicmart.operators.audit import with_audit_columns
 from civicmart.plans import current_cases, facts, incremental, lookups
 from civicmart.plans.stage import stage_requests
-from civicmart.plans.warehouse import Warehouse, write_fact
-
-log = logging.getLogger(__name__)
+from civicmart.plans.warehouse import Warehouse, report_left_out, write_fact
 
 
 def add_export_year(wh: Warehouse, feed: DataFrame, year: int) -> DataFrame:
@@ -55,7 +52,7 @@ def add_export_year(wh: Warehouse, feed: DataFrame, year: int) -> DataFrame:
     add("dim_location", ["location_key"], lambda: incremental.new_locations(wh.dim_location, stage, s.city, s.state))
     add("dim_request_detail", ["request_dtl_key"], lambda: incremental.new_request_details(wh.dim_request_detail, stage))
     add("dim_source", ["source_key"], lambda: incremental.new_sources(wh.dim_source, stage))
-    log.info("facts left out: %s", facts.dropped_rows(stage, s.first_open, s.end_open).first().asDict())
+    report_left_out(store, stage, s)
     add("fact_requests", ["request_id"], lambda: facts.fact_requests(
         stage, wh.dim_location, wh.dim_request_detail, wh.dim_source, s.first_open, s.end_open
     ))

@@ -118,9 +118,19 @@ def _stage_rows(wh: Warehouse) -> DataFrame:
     return stage_requests(wh.raw.feed, years, keep=["export_year"])
 
 
+def report_left_out(store: TableStore, stage: DataFrame, settings: WarehouseSettings) -> None:
+    """Add to the table ``load_report`` how many of the staged rows the fact leaves out, by
+    reason, and the time of the run."""
+    counts = facts.dropped_rows(stage, settings.first_open, settings.end_open).first().asDict()
+    rows = [("fact_requests", reason, rows, settings.run.timestamp) for reason, rows in counts.items() if reason != "stage"]
+    store.append(
+        store.spark.createDataFrame(rows, "table_name string, reason string, rows bigint, loaded_at timestamp_ntz").coalesce(1), "load_report"
+    )
+
+
 def _fact_rows(wh: Warehouse) -> DataFrame:
     s = wh.settings
-    log.info("facts left out: %s", facts.dropped_rows(wh.stage, s.first_open, s.end_open).first().asDict())
+    report_left_out(wh.store, wh.stage, s)
     return facts.fact_requests(
         wh.stage, wh.dim_location, wh.dim_request_detail, wh.dim_source, s.first_open, s.end_open
     )

@@ -135,3 +135,28 @@ def test_late_updates_independent_of_block_size(spark):
             late += 1
         newest[case] = max(newest.get(case, at), at)
     assert whole.count() == late
+
+
+def test_second_upsert_leaves_the_table_as_it_is(spark):
+    from civicmart.config import shared_location
+    from civicmart.plans.current_cases import upsert_current_cases
+    from civicmart.sources.store import TableStore
+
+    folder = data_dir("sf0.001")
+    latest, updates = jobs.stage_latest_case(spark, folder), jobs.raw_tables(spark, folder).updates
+    store = TableStore(spark, shared_location(spark, "upsert-test"))
+    half = updates.where(F.pmod(F.xxhash64("extracted_at"), F.lit(2)) == 0)
+    upsert_current_cases(store, latest, half)
+    first = upsert_current_cases(store, latest, updates).collect()
+    written = store.state("current_cases")
+    again = upsert_current_cases(store, latest, updates).collect()
+    assert store.state("current_cases") == written and sorted(again) == sorted(first)
+    whole, _ = apply_updates(initial_current_cases(latest), updates)
+    assert sorted(whole.drop("applied_rank").collect()) == sorted(first)
+
+
+def test_rows_left_out_of_the_fact_are_reported(spark):
+    folder = data_dir("sf0.001")
+    wh = jobs.warehouse_for(spark, folder)
+    left_out = wh.stage.count() - wh.fact.count()
+    assert wh.store.read("load_report").agg(F.sum("rows")).first()[0] == left_out > 0
