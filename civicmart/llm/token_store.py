@@ -3,16 +3,20 @@
 Layout of a store: documents are sorted by ``doc_id`` and dealt into shards of
 neighbouring ids.  A shard file holds nothing but token ids, as little-endian
 unsigned integers of ``id_bytes`` bytes, document after document, each closed by
-the end id.  The index is a table with one row per bucket of keys: a minimal
-perfect hash leads a key to its slot, and the slot holds a fingerprint that tells
-unknown keys apart, the shard, the offset and the number of ids.
-
-Tasks write shard files under names of their own, and only the names that finished
-tasks report enter the index, so a repeated task leaves no trace in the store.
+the end id.  The index has one file per bucket of keys: a minimal perfect hash
+leads a key to its slot, and the slot holds a fingerprint that tells unknown keys
+apart, the shard, the offset and the number of ids.  A lookup opens the buckets and
+shards of its keys and nothing else, and ``open_store`` finds a store again in a
+later session.
+
+Tasks write files under names of their own, and only the names that finished tasks
+report enter the tables ``shards`` and ``index`` of the store, so a repeated task
+leaves no trace in it.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -22,6 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from civicmart.config import shared_location
-from civicmart.llm.tables import read_table, stored
+from civicmart.llm.tables import discard, read_table, stored
 
 END_ID = 1
 KEYS_PER_BUCKET = 1 << 16
@@ -96,13 +101,24 @@ class CorpusEncoder:
 
 @dataclass(frozen=True)
 class TokenStore:
-    """Where a written store lies: its folder, index and shard tables."""
+    """A written store: its folder, as Spark and as Arrow name it, and the tables that
+    list the files of its shards and of its index buckets."""
 
     folder: str
+    files: str
     id_bytes: int
-    index: DataFrame
-    shards: DataFrame
     buckets: int
+    shards: DataFrame
+    index: DataFrame
+
+
+def _arrow_folder(spark: SparkSession, folder: str) -> str:
+    """``folder`` as Arrow must name it to reach the place that Spark means: a path
+    without a scheme lies on the cluster's default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else uri.toString()
 
 
 def _write_shard(
@@ -172,32 +188,42 @@ def perfect_slots(tables: list[bytes], keys: np.ndarray) -> np.ndarray:
 
 
 _FINGERPRINT_LEVEL = 1000
+_PLACE = ["shard_no", "first", "n_tokens"]
 
 
-def _build_bucket(entries: pa.Table) -> pa.Table:
+def _build_bucket(entries: pa.Table, folder: str) -> pa.Table:
+    """Write the index of one bucket of keys to a file and report its name."""
     keys = entries["doc_id"].to_numpy()
     tables = build_perfect_hash(keys)
     order = np.argsort(perfect_slots(tables, keys))
-    column = lambda name, kind: [entries[name].to_numpy()[order].astype(kind).tobytes()]
-    return pa.table({
-        "bucket": entries["bucket"][:1], "tables": pa.array([tables], pa.list_(pa.binary())),
-        "fingerprints": [_mixed(keys[order], _FINGERPRINT_LEVEL).astype("<u4").tobytes()],
-        "shards": column("shard_no", "<i4"), "firsts": column("first", "<i8"), "sizes": column("n_tokens", "<i8"),
-    })
-
-
-def _look_up(keys: pa.Table, bucket: pa.Table) -> pa.Table:
-    wanted = keys["doc_id"].to_numpy()
-    if bucket.num_rows and len(wanted):
-        row = bucket.to_pylist()[0]
-        slots = perfect_slots(row["tables"], wanted)
-        prints = np.frombuffer(row["fingerprints"], "<u4")
-        known = (slots >= 0) & (prints[slots] == _mixed(wanted, _FINGERPRINT_LEVEL).astype("<u4"))
-        wanted, slots = wanted[known], slots[known]
-        places = [np.frombuffer(row[c], k)[slots] for c, k in (("shards", "<i4"), ("firsts", "<i8"), ("sizes", "<i8"))]
-    else:
-        wanted, places = wanted[:0], [np.array([], k) for k in ("<i4", "<i8", "<i8")]
-    return pa.table([wanted, *places], names=["doc_id", "shard_no", "first", "n_tokens"])
+    in_order = lambda name: entries[name].combine_chunks().take(pa.array(order))
+    fingerprints = pa.array(_mixed(keys[order], _FINGERPRINT_LEVEL).astype("<u4"))
+    slots = pa.table([fingerprints, *map(in_order, _PLACE)], names=["fingerprint", *_PLACE])
+    system, path = fs.FileSystem.from_uri(folder)
+    name = f"{uuid.uuid4().hex}.index"
+    with system.open_output_stream(f"{path}/{name}") as file:
+        for part in (pa.table({"table": pa.array(tables, pa.binary())}), slots):
+            with pa.ipc.new_stream(file, part.schema) as out:
+                out.write_table(part)
+    return pa.table({"bucket": entries["bucket"][:1], "file": [name]})
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The places of keys that come sorted by the file of their bucket."""
+    system, path = fs.FileSystem.from_uri(folder)
+    opened = None
+    for batch in batches:
+        for name in pc.unique(batch.column("file")).to_pylist():
+            if name != opened:
+                with system.open_input_stream(f"{path}/{name}") as file:
+                    tables = pa.ipc.open_stream(file).read_all()["table"].to_pylist()
+                    entries = pa.ipc.open_stream(file).read_all().combine_chunks()
+                prints, opened = entries["fingerprint"].to_numpy(), name
+            wanted = batch.filter(pc.equal(batch.column("file"), name)).column("doc_id").to_numpy()
+            slots = perfect_slots(tables, wanted)
+            known = (slots >= 0) & (prints[slots] == _mixed(wanted, _FINGERPRINT_LEVEL).astype("<u4"))
+            places = entries.select(_PLACE).take(pa.array(slots[known]))
+            yield from places.add_column(0, "doc_id", pa.array(wanted[known])).to_batches()
 
 
 def _bucket(buckets: int):
@@ -213,25 +239,41 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int = END_ID) -> Toke
     """
     spark = docs.sparkSession
     folder = shared_location(spark, "token-store")
-    system, path = fs.FileSystem.from_uri(folder)
+    files = _arrow_folder(spark, folder)
+    system, path = fs.FileSystem.from_uri(files)
     system.create_dir(path, recursive=True)
     encoder = CorpusEncoder(definition, end_id)
     ordered = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    write = partial(_write_shard, folder=folder, encoder=spark.sparkContext.broadcast(encoder), end_id=end_id)
+    write = partial(_write_shard, folder=files, encoder=spark.sparkContext.broadcast(encoder), end_id=end_id)
     entries = stored(ordered.mapInArrow(write, "doc_id long, shard string, first long, n_tokens long"), "token-entries")
     # one row per shard, so a single task can number them
     sizes = entries.groupBy("shard").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("n_tokens"))
     earlier = Window.orderBy("first_id")
-    shards = stored(sizes.select(
+    shards = sizes.select(
         "shard", (F.row_number().over(earlier) - 1).alias("shard_no"),
         (F.sum("n_tokens").over(earlier) - F.col("n_tokens")).alias("shard_start"),
-    ), "token-shards")
+    )
+    shards.write.parquet(f"{folder}/shards")
     buckets = entries.count() // KEYS_PER_BUCKET + 1
-    places = entries.join(shards, "shard").select(_bucket(buckets), "doc_id", "shard_no", "first", "n_tokens")
-    schema = "bucket int, tables array<binary>, fingerprints binary, shards binary, firsts binary, sizes binary"
-    index = stored(places.groupBy("bucket").applyInArrow(_build_bucket, schema), "token-index")
-    return TokenStore(folder, encoder.id_bytes, index, shards, buckets)
+    places = entries.join(spark.read.parquet(f"{folder}/shards"), "shard").select(_bucket(buckets), "doc_id", *_PLACE)
+    index = places.groupBy("bucket").applyInArrow(lambda entries: _build_bucket(entries, files), "bucket int, file string")
+    index.write.parquet(f"{folder}/index")
+    # written last: a folder with this file holds a whole store
+    with system.open_output_stream(f"{path}/store.json") as file:
+        file.write(json.dumps({"id_bytes": encoder.id_bytes, "buckets": buckets}).encode())
+    discard(entries)
+    return open_store(spark, folder)
+
+
+def open_store(spark: SparkSession, folder: str) -> TokenStore:
+    """The store that ``write_tokens`` left in ``folder``, in this or an earlier session."""
+    files = _arrow_folder(spark, folder)
+    system, path = fs.FileSystem.from_uri(files)
+    with system.open_input_stream(f"{path}/store.json") as file:
+        layout = json.loads(file.read())
+    tables = (spark.read.parquet(f"{folder}/{name}") for name in ("shards", "index"))
+    return TokenStore(folder, files, layout["id_bytes"], layout["buckets"], *tables)
 
 
 def _read_places(batches: Iterator[pa.RecordBatch], folder: str, id_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -254,17 +296,18 @@ def _read_places(batches: Iterator[pa.RecordBatch], folder: str, id_bytes: int)
 
 def read_tokens(store: TokenStore, keys: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids) for every row of ``keys`` (doc_id) that the
-    store knows.  ``start`` counts the ids of all documents before it, and ``ids``
+    store knows; repeated keys give repeated rows.  ``start`` counts the ids of all documents before it, and ``ids``
     are little-endian unsigned 32-bit integers, the end id included."""
     wanted = keys.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), _bucket(store.buckets))
-    found = wanted.groupBy("bucket").cogroup(store.index.groupBy("bucket")).applyInArrow(
-        _look_up, "doc_id long, shard_no int, first long, n_tokens long"
+    placed = wanted.join(store.index, "bucket").repartition("file").sortWithinPartitions("file")
+    found = placed.select("doc_id", "file").mapInArrow(
+        partial(_look_up, folder=store.files), "doc_id long, shard_no int, first long, n_tokens long"
     )
     places = found.join(store.shards, "shard_no").select(
         "doc_id", (F.col("shard_start") + F.col("first")).alias("start"), "n_tokens", "shard", "first"
     )
     placed = places.repartition("shard").sortWithinPartitions("shard", "first")
-    read = partial(_read_places, folder=store.folder, id_bytes=store.id_bytes)
+    read = partial(_read_places, folder=store.files, id_bytes=store.id_bytes)
     return placed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
