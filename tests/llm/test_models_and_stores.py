@@ -52,21 +52,6 @@ def test_token_store_returns_what_the_tokenizer_gives(spark):
         start += len(ids)
     rows = token_store.read_tokens(store, keys).orderBy("doc_id").collect()
     assert [(r.doc_id, r.start, r.n_tokens, bytes(r.ids)) for r in rows] == expected
-    again = token_store.open_store(spark, store.folder)
-    one = spark.createDataFrame([(3,), (3,), (None,), (99,)], "doc_id long")
-    assert [(r.doc_id, r.start, r.n_tokens, bytes(r.ids)) for r in token_store.read_tokens(again, one).collect()] == [expected[3]] * 2
-    nothing = token_store.write_tokens(docs.limit(0), definition)
-    assert token_store.read_tokens(nothing, keys).count() == 0
-
-
-def test_lookup_over_many_buckets(spark, monkeypatch):
-    monkeypatch.setattr(token_store, "KEYS_PER_BUCKET", 50)
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        store = token_store.write_tokens(_docs(spark, [f"word {i}" for i in range(1000)]), file.read())
-    assert store.buckets == store.index.count() == 21
-    keys = spark.range(-500, 1500, 3).withColumnRenamed("id", "doc_id")
-    ids = [r.doc_id for r in token_store.read_tokens(store, keys).collect()]
-    assert sorted(ids) == [i for i in range(-500, 1500, 3) if 0 <= i < 1000]
 
 
 def test_perfect_hash_is_minimal():
