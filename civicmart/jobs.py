@@ -403,6 +403,15 @@ def approx_distinct_cases_by_export_year(spark: SparkSession, source_dir: str) -
     return approx.approx_distinct_cases_by_export_year(raw_tables(spark, source_dir).feed)
 
 
+def export_overlap_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases that each two yearly exports share, from one kept sketch per export."""
+    from civicmart.plans import approx
+
+    years = WarehouseSettings().years
+    store = TableStore(spark, shared_location(spark, "case-sketches"))
+    return approx.export_overlap_estimates(approx.keep_case_sketches(store, raw_tables(spark, source_dir).feed, years), years)
+
+
 def approx_resolution_percentiles_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     from civicmart.plans import approx
 
@@ -533,6 +542,13 @@ def incident_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return incidents.incident_groups(_latest_cases(spark, source_dir))
 
 
+def complaint_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of requests of one type at one address, each within a day of the one before."""
+    from civicmart.plans import bursts
+
+    return bursts.complaint_bursts(_latest_cases(spark, source_dir))
+
+
 def sla_due_soon(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Open cases that fall due within a day of ``as_of`` (by default, now)."""
     from civicmart.plans import case_history

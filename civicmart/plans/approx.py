@@ -7,11 +7,17 @@ estimate does not grow with the number of distinct values.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions import elapsed_seconds
 from civicmart.operators import hash_sample
+from civicmart.sources.store import TableStore
+
+CASE_SKETCHES = "case_sketches"
+SKETCH_LG_ENTRIES = 14
 
 
 def approx_distinct_streets_by_neighborhood(stage: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -37,12 +43,44 @@ def approx_distinct_cases_by_export_year(feed: DataFrame, rsd: float = 0.005) ->
     )
 
 
+def keep_case_sketches(store: TableStore, feed: DataFrame, years: Iterable[int]) -> DataFrame:
+    """The table ``case_sketches`` of ``store``: one theta sketch of case numbers per export year.
+
+    Only years that the table lacks are read from the feed, so a new export costs one pass
+    over its own lines.
+    """
+    kept = set()
+    if store.exists(f"_tables/{CASE_SKETCHES}.json"):
+        kept = {row.export_year for row in store.read(CASE_SKETCHES).select("export_year").collect()}
+    lacking = sorted(set(years) - kept)
+    if lacking:
+        # sketches skip empty strings, so every case number is counted behind a fixed letter
+        cases = F.theta_sketch_agg(F.concat(F.lit("c"), F.col("case_enquiry_id")), SKETCH_LG_ENTRIES)
+        new = feed.where(F.col("export_year").isin(lacking)).groupBy("export_year").agg(cases.alias("cases"))
+        store.append(new, CASE_SKETCHES)
+    return store.read(CASE_SKETCHES)
+
+
+def export_overlap_estimates(sketches: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Estimated cases that two yearly exports share, and cases in either, for each two years.
+
+    A sketch holds up to 2^14 case numbers, and up to that size counts are exact.  Beyond it
+    the standard error of both counts is at most about 0.8% of the cases in either export.
+    """
+    later = sketches.select(F.col("export_year").alias("later_year"), F.col("cases").alias("later_cases"))
+    pairs = sketches.withColumn("later_year", F.explode(F.array(*map(F.lit, years)))).where("later_year > export_year")
+    return pairs.join(later, "later_year").select(
+        "export_year", "later_year",
+        F.theta_sketch_estimate(F.theta_intersection("cases", "later_cases")).alias("cases_in_both"),
+        F.theta_sketch_estimate(F.theta_union("cases", "later_cases", SKETCH_LG_ENTRIES)).alias("cases_in_either"),
+    )
+
+
 def approx_resolution_percentiles_by_type(fact: DataFrame, dim_request_detail: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median and 90th-percentile hours to close per request type.
 
-    Facts are reduced per detail key first (a quantile sketch per key), then the
-    sketches' inputs are grouped by type; ``percentile_approx`` keeps a rank
-    error of about 1/accuracy of the group size.
+    Every task summarises its facts of a type in a quantile sketch, and the sketches are
+    merged; the rank error is about 1/``accuracy`` of the group size.
     """
     closed = fact.where(F.col("closed_date").isNotNull()).select(
         "request_dtl_key", (elapsed_seconds(F.col("open_date"), F.col("closed_date")) / 3600.0).alias("hours")

@@ -15,7 +15,9 @@ SQL_DIR = Path(__file__).with_name("sql")
 VIEWS_FILE = "warehouse_views.sql"
 
 # Jobs whose SQL reads only the raw tables.
-RAW_ONLY = frozenset({"district_lookups_load", "export_year_inventory", "export_repeat_report", "feed_column_profile"})
+RAW_ONLY = frozenset({
+    "district_lookups_load", "export_overlap_estimates", "export_repeat_report", "export_year_inventory", "feed_column_profile",
+})
 
 
 def _compose(views: str, query: str) -> str:
