@@ -1,17 +1,16 @@
-"""Nearest neighbours by cosine: by full comparison, or on a neighbour graph.
+"""Nearest neighbours by cosine on a neighbour graph.
 
-Comparing every query with every vector is exact, and cheaper than a graph until there
-are very many queries.  Beyond that a graph is built by NN-descent: neighbours of a
-vector's neighbours are likely to be its own neighbours.  It starts from vectors that
-fall on the same side of random planes, and each round lets the neighbours around every
-vector meet and keeps the nearest, until few links change.  A query walks the graph
+The graph is built by NN-descent: neighbours of a vector's neighbours are likely to be its
+own neighbours.  It starts from vectors that fall on the same side of random planes, and
+each round lets the neighbours around every vector meet and keeps the nearest, until few
+links change.  A query walks the graph
 greedily: from the best vectors known so far to their neighbours, until nothing nearer
 turns up.  Graph and search compare short codes of one byte per component; results are
 scored on the vectors themselves.
 
-How many vectors a query must keep on its walk depends on the data.  Some queries are
-therefore also compared with every vector, and the search widens until it finds their
-true neighbours.
+How many vectors a query must keep on its walk depends on the data.  A fixed number of
+queries is therefore also compared with every vector, and the search widens until it finds
+their true neighbours.
 
 Equal vectors are one node of the graph, so a vector that occurs very often neither
 fills its own neighbourhood nor crowds one task.
@@ -33,16 +32,15 @@ from pyspark.sql import functions as F
 from civicmart.llm.tables import in_slices, read_table, stored
 
 LINKS = 24  # neighbours of a node in the graph
-TABLES = 6  # independent sets of planes for the start
-BLOCK = 256  # vectors compared with each other at the start
+TABLES = 8  # independent sets of planes for the start
+BLOCK = 1024  # vectors compared with each other at the start
 MEETING = 2048  # vectors around one node that one task compares at a time
-FEW_CHANGES = 0.01  # share of new links with which the graph is finished
+FEW_CHANGES = 0.05  # share of new links with which the graph is finished
 BEAM = 64  # nodes a query keeps at first
 MIN_RECALL = 0.95  # share of the true neighbours that the search must find
 TRIED_QUERIES = 200  # queries on which that is measured
 QUERY_BLOCK = 2000  # queries compared with every vector in one pass
 TASK_VECTORS = 20_000  # that one task compares with them, where there are enough
-COMPARED_QUERIES = 300_000  # up to about so many, full comparison costs less than the graph
 SEED = 11
 
 
@@ -263,35 +261,53 @@ def compare_with_all(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return found
 
 
-def near_nodes(nodes: DataFrame, queries: DataFrame, k: int, compared: int = COMPARED_QUERIES) -> DataFrame:
-    """(a, b, near): nodes b that hold the ``k`` nearest of each query node a, for at
-    least ``MIN_RECALL`` of them.  Both tables have (node, embedding).  Up to ``compared``
-    queries, and where the walk would touch most nodes anyway, all are found."""
-    total, beam = nodes.count(), BEAM
-    if queries.count() > compared and beam * LINKS < total:
-        tried = queries.orderBy(F.xxhash64("node"), "node").limit(TRIED_QUERIES)
-        true = compare_with_all(nodes, tried, k).select("a", "b")
-        codes = stored(nodes.select("node", "embedding").mapInArrow(_shorten, "node long, code binary"), "codes")
-        graph = neighbour_graph(codes)
-        links = stored(graph.select(F.col("a").alias("b"), F.col("b").alias("next")).union(graph.select("b", "a")).distinct(), "links")
-        wanted = stored(codes.join(queries.select("node"), "node").select(F.col("node").alias("a"), F.col("code").alias("wanted")), "search-queries")
-        found = graph.join(wanted.select("a"), "a").select("a", "b", "near")
-        while beam * LINKS < total:
-            found = graph_search(codes, links, wanted, found, beam)
-            if true.join(found, ["a", "b"], "left_semi").count() >= MIN_RECALL * true.count():
-                return found
-            beam *= 2
-    return compare_with_all(nodes, queries, k)
+def near_nodes(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(a, b): nodes b that hold the ``k`` nearest of each query node a, for at least
+    ``MIN_RECALL`` of them.  Both tables have (node, embedding).  The queries on which that
+    is measured keep their true neighbours.  Should even the widest walk miss more, every
+    query is compared with every node."""
+    codes = stored(nodes.select("node", "embedding").mapInArrow(_shorten, "node long, code binary"), "codes")
+    graph = neighbour_graph(codes)
+    links = stored(graph.select(F.col("a").alias("b"), F.col("b").alias("next")).union(graph.select("b", "a")).distinct(), "links")
+    wanted = stored(codes.join(queries.select("node"), "node").select(F.col("node").alias("a"), F.col("code").alias("wanted")), "search-queries")
+    tried = queries.orderBy(F.xxhash64("node"), "node").limit(TRIED_QUERIES)
+    true = stored(compare_with_all(nodes, tried, k).select("a", "b"), "true-neighbours")
+    found = graph.join(wanted.select("a"), "a").select("a", "b", "near")
+    total, enough, beam = nodes.count(), MIN_RECALL * true.count(), max(BEAM, k)
+    while True:
+        found = graph_search(codes, links, wanted, found, beam)
+        if true.join(found, ["a", "b"], "left_semi").count() >= enough:
+            return found.select("a", "b").union(true).distinct()
+        if beam >= total:
+            return compare_with_all(nodes, queries, k).select("a", "b")
+        beam *= 2
+
+
+def _even(vectors: DataFrame) -> DataFrame:
+    """(vec_id, embedding) with zeros added to vectors that are shorter than others."""
+    size = F.size("embedding")
+    least, most = vectors.where(size > 0).agg(F.min(size), F.max(size)).first()
+    if least == most:
+        return vectors.select("vec_id", "embedding")
+    kind = vectors.schema["embedding"].dataType
+    zeros = F.array_repeat(F.lit(0).cast(kind.elementType), F.lit(most) - size)
+    return vectors.select("vec_id", F.when(size > 0, F.concat("embedding", zeros)).alias("embedding"))
 
 
 def nearest_vectors(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): for every row of ``vectors`` (vec_id, embedding)
-    that satisfies ``is_query``, its ``k`` nearest other rows by cosine, ties to the
-    smaller vec_id."""
+    that satisfies ``is_query`` (a condition on vec_id), its ``k`` nearest other rows by
+    cosine, ties to the smaller vec_id.
+
+    Vectors that are null, empty, zero or hold a null or non-finite component take no part.
+    Of vectors of unequal length the shorter one counts as ending in zeros.  Repeated rows
+    count as further vectors, other columns are not looked at, and an empty table gives an
+    empty result."""
+    vectors = _even(vectors)
     nodes = stored(distinct_vectors(vectors, k + 1), "vectors")
     queries = vectors.where(is_query).select(F.col("vec_id").cast("bigint").alias("query_id"), "embedding")
     asked = stored(queries.join(nodes.select("node", "embedding"), "embedding").select("query_id", "node"), "asked")
-    near = near_nodes(nodes, nodes.join(asked.select("node").distinct(), "node"), k).select("a", "b")
+    near = near_nodes(nodes, nodes.join(asked.select("node").distinct(), "node"), k)
     # the query's own node is a candidate too: other rows may hold the same vector
     near = near.union(asked.select("node", "node")).distinct()
     pairs = near.join(nodes.select(F.col("node").alias("b"), "embedding"), "b").join(

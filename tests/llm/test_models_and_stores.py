@@ -185,8 +185,23 @@ def test_graph_search_widens_until_it_finds_the_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BEAM", 8)
     vectors = np.random.default_rng(13).standard_normal((3000, 24)).astype(np.float32)
     nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, embedding array<float>")
-    found = neighbours.near_nodes(nodes, nodes.where("node % 50 = 0"), 5, compared=0).collect()
-    assert _share_found({(r.a, r.b) for r in found}, vectors, list(range(0, 3000, 50))) >= neighbours.MIN_RECALL
+    found = neighbours.near_nodes(nodes, nodes.where("node % 5 = 0"), 5).collect()
+    missed = 1 - _share_found({(r.a, r.b) for r in found}, vectors, list(range(0, 3000, 5)))
+    # only the walks of the other 400 queries can miss anything
+    assert missed * 600 / (600 - neighbours.TRIED_QUERIES) <= 1 - neighbours.MIN_RECALL
+
+
+def test_neighbours_of_uneven_vectors_and_odd_tables(spark):
+    rng = np.random.default_rng(14)
+    rows = [(i, rng.standard_normal(3 + i % 3).tolist(), f"{i}") for i in range(200)]
+    rows += [(300, [], "x"), (350, None, "x"), (50, rows[50][1], "again")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank string")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()
+    padded = np.array([v + [0.0] * (5 - len(v)) for _, v, _ in rows[:200]])
+    expected = [list(range(0, 200, 50)), _share_found({(r.query_id, r.vec_id) for r in found}, padded, [0, 100, 150])]
+    assert [sorted({r.query_id for r in found}), 1] == expected
+    assert neighbours.nearest_vectors(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+    assert neighbours.nearest_vectors(table.where("vec_id = 0"), F.col("vec_id") % 50 == 0).count() == 0
 
 
 def test_every_two_pieces_of_a_crowded_meeting_meet(spark):
