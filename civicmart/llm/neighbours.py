@@ -36,7 +36,7 @@ TABLES = 8  # independent sets of planes for the start
 BLOCK = 1024  # vectors compared with each other at the start
 MEETING = 2048  # vectors around one node that one task compares at a time
 FEW_CHANGES = 0.05  # share of new links with which the graph is finished
-BEAM = 64  # nodes a query keeps at first
+BEAM = 256  # nodes a query keeps at first
 MIN_RECALL = 0.95  # share of the true neighbours that the search must find
 TRIED_QUERIES = 200  # queries on which that is measured
 QUERY_BLOCK = 2000  # queries compared with every vector in one pass
