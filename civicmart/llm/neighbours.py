@@ -1,18 +1,21 @@
-"""Nearest neighbours by cosine on a neighbour graph.
+"""Nearest neighbours by cosine on neighbour graphs.
 
-The graph is built by NN-descent: neighbours of a vector's neighbours are likely to be its
-own neighbours.  It starts from vectors that fall on the same side of random planes, and
-each round lets the neighbours around every vector meet and keeps the nearest, until few
-links change.  A query walks the graph
-greedily: from the best vectors known so far to their neighbours, until nothing nearer
-turns up.  Graph and search compare short codes of one byte per component; results are
-scored on the vectors themselves.
+The vectors are dealt at random into pieces of bounded size.  One task holds a piece and
+links each of its vectors with the nearest others there.  A query walks greedily through the
+graph of every piece: from the best vectors known so far to their neighbours, until nothing
+nearer turns up.  The nearest of all pieces are its result.
 
-How many vectors a query must keep on its walk depends on the data.  A fixed number of
-queries is therefore also compared with every vector, and the search widens until it finds
-their true neighbours.
+How many vectors a query must keep on its walk depends on the data.  In each piece some
+queries are therefore also compared with every vector, and the walks of the others widen until
+they find the true neighbours.
 
-Equal vectors are one node of the graph, so a vector that occurs very often neither
+``neighbour_graph`` links all vectors of a table in one graph by NN-descent: neighbours of a
+vector's neighbours are likely to be its own neighbours.  It starts from vectors that fall on
+the same side of random planes, and each round lets the neighbours around every vector meet
+and keeps the nearest, until few links change.  It compares short codes of one byte per
+component.
+
+Equal vectors are one node of a graph, so a vector that occurs very often neither
 fills its own neighbourhood nor crowds one task.
 """
 
@@ -21,11 +24,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +37,11 @@ TABLES = 8  # independent sets of planes for the start
 BLOCK = 1024  # vectors compared with each other at the start
 MEETING = 2048  # vectors around one node that one task compares at a time
 FEW_CHANGES = 0.05  # share of new links with which the graph is finished
-BEAM = 256  # nodes a query keeps at first
+PIECE = 16384  # vectors that share a graph in a search
+ENTRY_STEP = 4  # every so many of them may be where a walk starts
+BEAM = 16  # nodes a query keeps at first, and more of them each time that is too few
 MIN_RECALL = 0.95  # share of the true neighbours that the search must find
-TRIED_QUERIES = 200  # queries on which that is measured
-QUERY_BLOCK = 2000  # queries compared with every vector in one pass
-TASK_VECTORS = 20_000  # that one task compares with them, where there are enough
+TRIED_QUERIES = 200  # queries of each piece on which that is measured
 SEED = 11
 
 
@@ -172,8 +173,9 @@ def _meetings(graph: DataFrame, size: int) -> DataFrame:
 
 
 def neighbour_graph(nodes: DataFrame, meeting: int = MEETING) -> DataFrame:
-    """Links (a, b, near) from every node of ``nodes`` (node, code) to ``LINKS`` near
-    ones, with cosines."""
+    """Links (a, b, near) from every node of ``nodes`` (node, embedding) to ``LINKS`` near
+    ones, with cosines of short codes."""
+    nodes = stored(nodes.select("node", "embedding").mapInArrow(_shorten, "node long, code binary"), "codes")
     planes = max(0, min(24, round(math.log2(max(1, nodes.count()) / BLOCK))))
     sides = nodes.mapInArrow(partial(_sides, planes=planes), "plane_table int, side long, along double, node long, code binary")
     order = ["plane_table", "side", "along"]
@@ -189,12 +191,6 @@ def neighbour_graph(nodes: DataFrame, meeting: int = MEETING) -> DataFrame:
     return graph.select("a", "b", "near")
 
 
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        near = np.einsum("ij,ij->i", _unit(batch.column("wanted")), _unit(batch.column("code"))) if batch.num_rows else np.empty(0)
-        yield _links(batch.column("a").to_numpy(), batch.column("b").to_numpy(), near)
-
-
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cosines in double precision, each row summed in the same order."""
     for batch in batches:
@@ -203,84 +199,141 @@ def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(batch.column("a").to_numpy(), batch.column("b").to_numpy(), (ours * theirs).sum(1) / sizes)
 
 
-def graph_search(nodes: DataFrame, links: DataFrame, wanted: DataFrame, found: DataFrame, beam: int) -> DataFrame:
-    """(a, b, near): the ``beam`` nearest nodes b found for each query node a.
-
-    ``nodes`` has (node, code), ``links`` (b, next) the links in both directions,
-    ``wanted`` (a, wanted) the code of each query, ``found`` (a, b, near) where the
-    search starts.  Each step compares the nodes linked with those that the last step
-    has added to the nearest.
-    """
-    found, step = found.withColumn("step", F.lit(0)), 0
-    while not (fresh := found.where(F.col("step") == step)).isEmpty():
-        step += 1
-        reached = fresh.join(links, "b").select("a", F.col("next").alias("b")).where("a <> b").distinct()
-        unseen = reached.join(found.select("a", "b"), ["a", "b"], "left_anti")
-        pairs = unseen.join(nodes.withColumnRenamed("node", "b"), "b").join(wanted, "a").select("a", "b", "wanted", "code")
-        new = pairs.mapInArrow(_near, _LINK).withColumn("step", F.lit(step))
-        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
-        found = stored(found.union(new).withColumn("rank", rank).where(F.col("rank") <= beam).drop("rank"), "search")
-    return found.select("a", "b", "near")
-
-
-def _compare_all(batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
-    """The ``k`` nearest nodes of this partition for every query, ties to the smaller."""
-    asked, wanted = queries.value
-    query, node, near = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    least = np.full(len(asked), -2.0)
+def _piece_links(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbour graph of one piece: every vector and its ``LINKS`` nearest are linked
+    both ways.  The nodes linked with node i are ``ends[first[i] : first[i + 1]]``."""
+    size, k = len(unit), min(LINKS, len(unit) - 1)
+    near_ids = np.empty((size, k), np.int64)
+    for start in range(0, size, BLOCK):
+        near = unit[start : start + BLOCK] @ unit.T
+        near[np.arange(len(near)), np.arange(start, start + len(near))] = -2
+        near_ids[start : start + BLOCK] = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else 0
+    a, b = np.repeat(np.arange(size), k), near_ids.ravel()
+    both = np.unique(np.concatenate([a * size + b, b * size + a]))
+    return np.searchsorted(both // size, np.arange(size + 1)), both % size
+
+
+def _best_of_rows(row: np.ndarray, node: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
+    """Where the ``most`` nearest nodes of each row stand, ties to the smaller node."""
+    order = np.lexsort((node, -near, row))
+    rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+    return order[rank < most]
+
+
+class _Piece:
+    """Some of the vectors with their own neighbour graph, held by one task."""
+
+    def __init__(self, nodes: np.ndarray, rows: np.ndarray, k: int, needed: int, beam: int) -> None:
+        order = np.argsort(nodes)
+        self.nodes, self.rows, self.k, self.needed = nodes[order], rows[order], k, needed
+        self.step, self.beam = beam, max(beam, k)
+        self.sizes = np.sqrt((self.rows**2).sum(1))
+        self.unit = (self.rows / self.sizes[:, None]).astype(np.float32)
+        self.first, self.ends = _piece_links(self.unit)
+        self.tried = False
+
+    def _compare(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, node): the nearest nodes of each query among all."""
+        near, most = wanted @ self.unit.T, min(self.beam, len(self.nodes))
+        best = np.argpartition(-near, most - 1, axis=1)[:, :most]
+        return np.repeat(np.arange(len(wanted)), most), best.ravel()
+
+    def _walk(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, node): the nearest nodes that each query meets on its way through the graph.
+        Each step goes to all nodes linked with those that the last step added to the nearest."""
+        size, count = len(self.nodes), len(wanted)
+        seen = np.zeros(count * size, bool)
+        entries = self.unit[::ENTRY_STEP]
+        most = min(self.beam, len(entries))
+        start = np.argpartition(-(wanted @ entries.T), most - 1, axis=1)[:, :most] * ENTRY_STEP
+        met = (np.arange(count)[:, None] * size + start).ravel()
+        row, node, near, fresh = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32), np.empty(0, bool)
+        while len(met := np.unique(met[~seen[met]])):
+            seen[met] = True
+            at, to = np.divmod(met, size)
+            row, node = np.concatenate([row, at]), np.concatenate([node, to])
+            near = np.concatenate([near, np.einsum("ij,ij->i", wanted[at], self.unit[to])])
+            fresh = np.concatenate([np.zeros(len(fresh), bool), np.ones(len(at), bool)])
+            best = _best_of_rows(row, node, near, self.beam)
+            row, node, near, fresh = row[best], node[best], near[best], fresh[best]
+            begin, end = self.first[node[fresh]], self.first[node[fresh] + 1]
+            links = end - begin
+            place = np.arange(links.sum()) + np.repeat(begin - (np.cumsum(links) - links), links)
+            met = np.repeat(row[fresh], links) * size + self.ends[place]
+        return row, node
+
+    def _score(self, rows: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` nearest of the nodes found for each query, by cosines in double precision."""
+        sizes = np.sqrt((rows**2).sum(1))
+        near = np.round(np.einsum("ij,ij->i", rows[row], self.rows[node]) / sizes[row] / self.sizes[node], 12)
+        best = _best_of_rows(row, node, near, self.k)
+        return row[best], node[best], near[best]
+
+    def _widen(self, rows: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The true neighbours of some queries; from now on, walks keep enough nodes to find
+        the ``needed`` nearest of them."""
+        true = self._score(rows, *self._compare(wanted))
+        wanted_pairs = _best_of_rows(*true, self.needed)
+        pairs = true[0][wanted_pairs] * len(self.nodes) + true[1][wanted_pairs]
+        while self.beam < len(self.nodes):
+            row, node, _ = self._score(rows, *self._walk(wanted))
+            if np.isin(pairs, row * len(self.nodes) + node).sum() >= MIN_RECALL * len(pairs):
+                break
+            self.beam += self.step
+        return true
+
+    def nearest(self, asked: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        wanted = (rows / np.sqrt((rows**2).sum(1, keepdims=True))).astype(np.float32)
+        tried = 0 if self.tried else min(TRIED_QUERIES, len(asked))
+        found = [self._widen(rows[:tried], wanted[:tried])] if tried else []
+        self.tried = True
+        if tried < len(asked):
+            search = self._walk if self.beam < len(self.nodes) else self._compare
+            row, node, near = self._score(rows[tried:], *search(wanted[tried:]))
+            found.append((row + tried, node, near))
+        row, node, near = map(np.concatenate, zip(*found))
+        other = asked[row] != self.nodes[node]
+        return _links(asked[row[other]], self.nodes[node[other]], near[other])
+
+
+def _search_pieces(batches: Iterator[pa.RecordBatch], k: int, needed: int, beam: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` nearest nodes of each piece for every query.  Rows come sorted by piece, its
+    nodes before the queries."""
+    here, held, graph = None, [], None
     for batch in in_slices(batches):
-        if batch.num_rows:
-            nodes, rows = batch.column("node").to_numpy(), _rows(batch.column("embedding"))
-            here = wanted @ (rows / np.sqrt((rows**2).sum(1, keepdims=True))).T
-            row, column = np.nonzero(here >= least[:, None])
-            other = asked[row] != nodes[column]
-            row, column = row[other], column[other]
-            query, node = np.concatenate([query, row]), np.concatenate([node, nodes[column]])
-            near = np.concatenate([near, np.round(here[row, column], 12)])
-            order = np.lexsort((node, -near, query))
-            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            query, node, near = (x[order[rank < k]] for x in (query, node, near))
-            last = rank[rank < k] == k - 1
-            least[query[last]] = near[last] - 1e-12
-    yield _links(asked[query], node, near)
-
-
-def compare_with_all(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """(a, b, near): the ``k`` nearest nodes b of each query node a among all of
-    ``nodes`` (node, embedding).  A block of queries at a time is sent to all tasks."""
-    context = nodes.sparkSession.sparkContext
-    spread = nodes.select("node", "embedding").repartition(max(context.defaultParallelism, nodes.count() // TASK_VECTORS), "node")
-    found = nodes.sparkSession.createDataFrame([], _LINK)
-    rows = queries.select("node", "embedding").toLocalIterator()
-    while block := list(islice(rows, QUERY_BLOCK)):
-        wanted = np.array([row["embedding"] for row in block], np.float64)
-        sent = context.broadcast((np.array([row["node"] for row in block]), wanted / np.sqrt((wanted**2).sum(1, keepdims=True))))
-        near = spread.mapInArrow(partial(_compare_all, queries=sent, k=k), _LINK)
-        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
-        found = found.union(stored(near.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank"), "compared"))
-    return found
+        part = batch.column("piece").to_numpy() * 2 + batch.column("asks").to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for i, j in zip(edges, edges[1:]):
+            if i == j:
+                continue
+            (piece, asks), rows = divmod(int(part[i]), 2), batch.slice(i, j - i)
+            rows = rows.column("node").to_numpy(), _rows(rows.column("embedding"))
+            if not asks:
+                if piece != here:
+                    here, held, graph = piece, [], None
+                held.append(rows)
+            elif piece == here:
+                if graph is None:
+                    graph, held = _Piece(*map(np.concatenate, zip(*held)), k + 1, needed, beam), []
+                yield graph.nearest(*rows)
 
 
 def near_nodes(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(a, b): nodes b that hold the ``k`` nearest of each query node a, for at least
-    ``MIN_RECALL`` of them.  Both tables have (node, embedding).  The queries on which that
-    is measured keep their true neighbours.  Should even the widest walk miss more, every
-    query is compared with every node."""
-    codes = stored(nodes.select("node", "embedding").mapInArrow(_shorten, "node long, code binary"), "codes")
-    graph = neighbour_graph(codes)
-    links = stored(graph.select(F.col("a").alias("b"), F.col("b").alias("next")).union(graph.select("b", "a")).distinct(), "links")
-    wanted = stored(codes.join(queries.select("node"), "node").select(F.col("node").alias("a"), F.col("code").alias("wanted")), "search-queries")
-    tried = queries.orderBy(F.xxhash64("node"), "node").limit(TRIED_QUERIES)
-    true = stored(compare_with_all(nodes, tried, k).select("a", "b"), "true-neighbours")
-    found = graph.join(wanted.select("a"), "a").select("a", "b", "near")
-    total, enough, beam = nodes.count(), MIN_RECALL * true.count(), max(BEAM, k)
-    while True:
-        found = graph_search(codes, links, wanted, found, beam)
-        if true.join(found, ["a", "b"], "left_semi").count() >= enough:
-            return found.select("a", "b").union(true).distinct()
-        if beam >= total:
-            return compare_with_all(nodes, queries, k).select("a", "b")
-        beam *= 2
+    ``MIN_RECALL`` of them.  Both tables have (node, embedding).
+
+    The nodes are dealt at random into pieces of about ``PIECE``, each with a graph of its
+    own, and every query walks through each of them."""
+    pieces = max(1, math.ceil(nodes.count() / PIECE))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pieces - 1).cast("long"))).alias("piece")
+    dealt = nodes.select(F.pmod(F.xxhash64("node"), F.lit(pieces)).alias("piece"), F.lit(False).alias("asks"), "node", "embedding").union(
+        queries.select(every, F.lit(True), "node", "embedding")
+    ).repartitionByRange(pieces, "piece").sortWithinPartitions("piece", "asks")
+    # a query's neighbours are spread over the pieces, and its own node is among the nearest
+    needed = math.ceil(k / pieces) + 1
+    near = dealt.mapInArrow(partial(_search_pieces, k=k, needed=needed, beam=BEAM), _LINK)
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= k).select("a", "b")
 
 
 def _even(vectors: DataFrame) -> DataFrame:

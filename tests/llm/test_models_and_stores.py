@@ -191,6 +191,22 @@ def test_graph_search_widens_until_it_finds_the_neighbours(spark, monkeypatch):
     assert missed * 600 / (600 - neighbours.TRIED_QUERIES) <= 1 - neighbours.MIN_RECALL
 
 
+def test_queries_walk_through_the_graph_of_every_piece(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PIECE", 600)
+    vectors = np.random.default_rng(15).standard_normal((3000, 24)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, embedding array<float>")
+    found = neighbours.near_nodes(nodes, nodes.where("node % 5 = 0"), 5).collect()
+    assert _share_found({(r.a, r.b) for r in found}, vectors, list(range(0, 3000, 5))) >= neighbours.MIN_RECALL
+    assert len(found) == 600 * 5
+
+
+def test_neighbour_graph_links_most_true_neighbours(spark):
+    vectors = np.random.default_rng(16).standard_normal((1500, 16)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, embedding array<float>")
+    graph = neighbours.neighbour_graph(nodes).collect()
+    assert _share_found({(r.a, r.b) for r in graph}, vectors, list(range(1500))) >= 0.9
+
+
 def test_neighbours_of_uneven_vectors_and_odd_tables(spark):
     rng = np.random.default_rng(14)
     rows = [(i, rng.standard_normal(3 + i % 3).tolist(), f"{i}") for i in range(200)]
