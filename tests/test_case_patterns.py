@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import time
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicmart import jobs
 from civicmart.config import WarehouseSettings, shared_location
-from civicmart.plans import case_history, declarations, incidents
+from civicmart.plans import case_history, declarations, incidents, type_sequences
 from civicmart.plans.closing_shifts import best_segments
 from civicmart.plans.rules import warehouse_rule_violations
 from civicmart.plans.type_sequences import request_type_sequences
@@ -153,6 +156,33 @@ def test_sequences_cross_the_spans_of_a_place(spark):
     assert got == {("A", "B", None, 1), ("B", "C", None, 1), ("A", "B", "C", 1)}
 
 
+@pytest.mark.parametrize("busy", [10, 1000])
+def test_sequences_of_dense_places_equal_a_plain_search(spark, monkeypatch, busy):
+    monkeypatch.setattr(type_sequences, "BUSY", busy)
+    rng = random.Random(21)
+    day = lambda n: dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
+    requests = [(place, rng.randrange(1, 6), rng.randrange(300)) for place in (1, 2) for _ in range(40)]
+    facts = spark.createDataFrame(
+        [(p, k, day(n)) for p, k, n in requests], "location_key long, request_dtl_key long, open_date timestamp_ntz"
+    )
+    details = spark.createDataFrame([(k, f"T{k}") for k in range(1, 6)], "request_dtl_key long, type string")
+    follows = lambda a, b: a[0] == b[0] and 0 < b[2] - a[2] <= 30
+    pairs = [(a, b) for a in requests for b in requests if follows(a, b)]
+    found = {(a[0], f"T{a[1]}", f"T{b[1]}", None) for a, b in pairs}
+    found |= {(a[0], f"T{a[1]}", f"T{b[1]}", f"T{c[1]}") for a, b in pairs for c in requests if follows(b, c)}
+    expected = Counter(x[1:] for x in found)
+    rows = request_type_sequences(facts, details).collect()
+    assert {tuple(r)[:3]: r.places for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_many_requests_at_one_place_are_searched_in_little_time():
+    rng = np.random.default_rng(22)
+    at, kind = np.sort(rng.integers(0, 60 * 86400, 100_000)), rng.integers(0, 30, 100_000)
+    began = time.process_time()
+    assert len(type_sequences._place_sequences(at, kind, np.ones(len(at), bool))) == 30**2 + 30**3
+    assert time.process_time() - began < 10
+
+
 def test_declared_tables_can_be_read_loaded_and_take_defaults(spark):
     folder, root = data_dir("sf0.001"), shared_location(spark, "declared")
     store, settings = TableStore(spark, root), WarehouseSettings()
