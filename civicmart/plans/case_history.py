@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions import parse_case_id
+from civicmart.operators.few import join_few
 from civicmart.plans.stage import STAGE_COLUMNS
 
 
@@ -117,11 +118,15 @@ def export_case_revisions(stage: DataFrame) -> DataFrame:
     """Values that a later export changed: one row per case, export year and column.
 
     ``stage`` carries ``export_year``.  The line with the greatest id stands for a case
-    in a year and is compared with the case's line of the latest year before.
+    in a year and is compared with the case's line of the latest year before.  Only cases
+    that several exports hold are looked at as a whole.
     """
     compared = [c for c in STAGE_COLUMNS if c != "case_enquiry_id"]
     values = F.struct(*[_as_text(c).alias(c) for c in compared])
-    yearly = stage.where("case_enquiry_id is not null").groupBy("case_enquiry_id", "export_year").agg(
+    staged = stage.where("case_enquiry_id is not null")
+    several = staged.groupBy("case_enquiry_id").agg(F.min("export_year").alias("first"), F.max("export_year").alias("last"))
+    carried = join_few(staged, several.where("first <> last").select("case_enquiry_id"), ["case_enquiry_id"], "left_semi")
+    yearly = carried.groupBy("case_enquiry_id", "export_year").agg(
         F.max_by(values, "case_stg_id").alias("new")
     )
     by_year = Window.partitionBy("case_enquiry_id").orderBy("export_year")

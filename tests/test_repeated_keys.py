@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicmart.operators import few
+from civicmart.plans.case_history import export_case_revisions
 from civicmart.plans.current_cases import stage_latest_case
 from civicmart.plans.stage import STAGE_COLUMNS
 
@@ -35,3 +36,9 @@ def test_latest_cases_with_few_and_many_repeats(spark, monkeypatch, sent):
 
 def test_lines_of_latest_cases_are_not_shuffled(spark):
     assert "hashpartitioning" not in _plan(stage_latest_case(_stage(spark)))
+
+
+def test_only_cases_of_several_exports_are_compared(spark):
+    revisions = export_case_revisions(_stage(spark))
+    assert "LeftSemi" in _plan(revisions)
+    assert [tuple(r) for r in revisions.collect()] == [(6, 2021, "case_status", 2019, "OPEN", "CLOSED")]
