@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions import parse_timestamp
+from civicmart.operators.few import join_few
 from civicmart.plans.facts import FACT_KEY_COLUMNS
 from civicmart.plans.stage import STAGE_LENGTH_LIMITS
 from civicmart.sources.raw import FEED_TEXT_COLUMNS
@@ -233,16 +234,18 @@ def export_repeat_report(feed: DataFrame) -> DataFrame:
     """Per export year: lines, distinct cases, exact repeated lines and cases
     that also appear in another year's export.
 
-    Whole-line repeats are counted from a hash-partitioned distinct over all
-    columns (a hot line collapses in the map-side combine).  Cross-year cases
-    come from one aggregate per case number giving its first and last year.
+    Lines are first compared by a hash, and only those whose hash occurs again are
+    then counted by all their columns (a hot line collapses in the map-side combine).
+    Cross-year cases come from one aggregate per case number and year.
     """
     cols = feed.columns
-    lines = feed.groupBy("export_year").agg(
+    lines = feed.where("export_year is not null").groupBy("export_year").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("case_enquiry_id").alias("distinct_cases")
     )
-    distinct_lines = feed.groupBy(*cols).agg(F.lit(1).alias("one")).groupBy("export_year").agg(
-        F.count(F.lit(1)).alias("distinct_lines")
+    hashed = feed.withColumn("line_hash", F.xxhash64(*cols))
+    again = hashed.groupBy("line_hash").count().where(F.col("count") > 1).select("line_hash")
+    repeats = join_few(hashed, again, ["line_hash"], "left_semi").groupBy(*cols).count().groupBy("export_year").agg(
+        F.sum(F.col("count") - 1).alias("repeats")
     )
     case_years = feed.groupBy("case_enquiry_id", "export_year").agg(F.lit(1).alias("one"))
     spread = case_years.groupBy("case_enquiry_id").agg(F.count(F.lit(1)).alias("years"))
@@ -251,13 +254,13 @@ def export_repeat_report(feed: DataFrame) -> DataFrame:
         .groupBy("export_year").agg(F.count(F.lit(1)).alias("cases_in_other_years"))
     )
     return (
-        lines.join(distinct_lines, "export_year")
+        lines.join(repeats, "export_year", "left")
         .join(shared, "export_year", "left")
         .select(
             "export_year",
             F.col("lines").cast("bigint"),
             F.col("distinct_cases").cast("bigint"),
-            (F.col("lines") - F.col("distinct_lines")).cast("bigint").alias("exact_repeats"),
+            F.coalesce("repeats", F.lit(0)).cast("bigint").alias("exact_repeats"),
             F.coalesce("cases_in_other_years", F.lit(0)).cast("bigint").alias("cases_in_other_years"),
         )
         .orderBy("export_year")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicmart.operators import few
 from civicmart.plans.case_history import export_case_revisions
 from civicmart.plans.current_cases import stage_latest_case
+from civicmart.plans.quality import export_repeat_report
 from civicmart.plans.stage import STAGE_COLUMNS
 
 LINES = [  # stage id, case, export year, status
@@ -42,3 +43,10 @@ def test_only_cases_of_several_exports_are_compared(spark):
     revisions = export_case_revisions(_stage(spark))
     assert "LeftSemi" in _plan(revisions)
     assert [tuple(r) for r in revisions.collect()] == [(6, 2021, "case_status", 2019, "OPEN", "CLOSED")]
+
+
+def test_only_lines_that_occur_again_are_counted_whole(spark):
+    lines = [("1", "a", 2019)] * 3 + [("1", "a", 2020), ("2", None, 2020), ("2", None, 2020), ("3", "b", 2021)]
+    report = export_repeat_report(spark.createDataFrame(lines, "case_enquiry_id string, text string, export_year int"))
+    assert "LeftSemi" in _plan(report)
+    assert [tuple(r) for r in report.collect()] == [(2019, 3, 1, 2, 1), (2020, 3, 2, 1, 1), (2021, 1, 1, 0, 0)]
