@@ -55,6 +55,19 @@ def test_incidents_of_every_neighbouring_box(spark):
     assert got[900] == (900, 2) and 902 not in got and 903 not in got
 
 
+def test_neighbouring_boxes_are_compared_without_copying_points_to_all_of_them(spark, monkeypatch):
+    dealt = []
+    links = incidents.connected_components
+    monkeypatch.setattr(incidents, "connected_components", lambda found: dealt.append(found) or links(found))
+    rng = random.Random(23)
+    cases = [(i, "A", rng.randrange(400) / 10**4, rng.randrange(400) / 10**4, NEW_YEAR + dt.timedelta(minutes=rng.randrange(6000))) for i in range(400)]
+    latest = spark.createDataFrame(cases, "case_enquiry_id long, type string, latitude double, longitude double, open_dt timestamp_ntz")
+    latest = latest.withColumns({c: F.col(c).cast("decimal(10,7)") for c in ("latitude", "longitude")})
+    got = {r.case_enquiry_id: (r.incident_id, r.reports) for r in incidents.incident_groups(latest).collect()}
+    assert got == brute_incidents(cases)
+    assert "Join" not in dealt[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_incidents_of_the_sample(spark):
     folder = data_dir("sf0.01")
     latest = jobs.stage_latest_case(spark, folder).select("case_enquiry_id", "type", "latitude", "longitude", "open_dt").dropna()
