@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from civicmart.operators import first_row_per_group, with_sequential_ids
+from civicmart.operators.sequential_ids import _partition_count
 
 
 def test_ids_match_row_number_for_any_partitioning(spark):
@@ -31,3 +32,8 @@ def test_first_row_per_group_takes_lowest_order(spark):
     )
     got = sorted(first_row_per_group(df, ["g1", "g2"], "id").collect(), key=lambda r: r.id)
     assert [(r.id, r.v) for r in got] == [(3, 2.0), (5, 3.0), (9, 4.0)]
+
+
+def test_large_tables_are_sorted_in_parts_that_fit_in_memory(spark):
+    assert _partition_count(spark.range(1 << 28), None) == 128  # 2 GiB
+    assert _partition_count(spark.range(10), None) == int(spark.conf.get("spark.sql.shuffle.partitions"))
