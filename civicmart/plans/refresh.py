@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from civicmart.functions import date_key, time_key
 from civicmart.operators.audit import with_audit_columns
+from civicmart.operators.few import join_few
 from civicmart.plans import current_cases, facts, incremental, lookups
 from civicmart.plans.stage import stage_requests
 from civicmart.plans.warehouse import Warehouse, report_left_out, write_fact
+from civicmart.sources.store import stored
 
 
 def add_export_year(wh: Warehouse, feed: DataFrame, year: int) -> DataFrame:
@@ -67,41 +69,47 @@ UPDATED_COLUMNS = ("closed_date", "close_date_key", "close_time_key", "case_stat
 
 def _replace_years(wh: Warehouse, changed: str) -> None:
     """Put the partitions of table ``changed`` in the place of the fact's own."""
-    rows = wh.store.read(changed)
+    rows = wh.store.read(changed).drop("is_updated")
     for year in sorted(r.open_year for r in rows.select("open_year").distinct().collect()):
         wh.store.replace_partition(rows, "fact_requests", "open_year", year)
     wh.store.write_marker(f"{changed}/_carried_over")
 
 
-def refresh_fact_status(wh: Warehouse, updates: DataFrame) -> DataFrame:
+def refresh_fact_status(wh: Warehouse, updates: DataFrame, stage: DataFrame | None = None) -> DataFrame:
     """Carry the newest update of each case into its current fact, the one made from the
     case's latest export line, and return the facts so updated.
 
     Status, on-time flag, closure reason and close time change, all else stays.  Only
-    years with such facts are rewritten.  The same updates again change nothing.
+    years with such facts are rewritten, one after the other, so that the updates of a year
+    can go to its facts instead of all facts being shuffled.  The same updates again change
+    nothing.  ``stage`` (with ``export_year``) is the warehouse's own unless given.
     """
     store = wh.store
     runs = [f"_status_refreshes/{name}" for name in store.list_names("_status_refreshes")]
     for changed in runs:
-        if store.complete(changed) and not store.exists(f"{changed}/_carried_over"):
+        if store.exists(f"{changed}/_whole") and not store.exists(f"{changed}/_carried_over"):
             _replace_years(wh, changed)
 
-    latest = current_cases.stage_latest_case(wh.stage_with_export_year).select("case_enquiry_id", "case_stg_id")
+    latest = current_cases.stage_latest_case(wh.stage_with_export_year if stage is None else stage).select("case_enquiry_id", "case_stg_id")
     newest = current_cases.winning_updates(updates).where("extracted_at is not null").join(latest, "case_enquiry_id")
     values = newest.select(F.col("case_stg_id").alias("request_id"), F.struct(
         F.col("closed_dt").alias("closed_date"), F.coalesce(date_key(F.col("closed_dt")), F.lit(-1)).alias("close_date_key"),
         F.coalesce(time_key(F.col("closed_dt")), F.lit(-1)).alias("close_time_key"), "case_status", "on_time", "closure_reason",
-    ).alias("update")).checkpoint()
+    ).alias("update"))
     fact = store.read("fact_requests")
-    years = [r.open_year for r in fact.join(values, "request_id", "left_semi").select("open_year").distinct().collect()]
-    merged = fact.where(F.col("open_year").isin(years)).join(values, "request_id", "left").select(*[
-        F.when(F.col("update").isNotNull(), F.col(f"update.{c}")).otherwise(F.col(c)).alias(c) if c in UPDATED_COLUMNS else F.col(c)
-        for c in fact.columns
-    ])
+    news = stored(fact.select("request_id", "open_year").join(values, "request_id"), "status-updates")
+    is_updated = F.col("update").isNotNull()
     changed = f"_status_refreshes/{len(runs):06d}"
-    laid_out = merged.hint("rebalance", F.col("open_year")).sortWithinPartitions("open_year", "open_date", "request_id")
-    store.overwrite(laid_out, changed, partition_by=("open_year",))
+    store.create(changed, fact.withColumn("is_updated", F.lit(True)).schema, ("open_year",))
+    for year in sorted(r.open_year for r in news.select("open_year").distinct().collect()):
+        of_year = F.col("open_year") == year
+        merged = join_few(fact.where(of_year), news.where(of_year).drop("open_year"), ["request_id"], "left").select(*[
+            F.when(is_updated, F.col(f"update.{c}")).otherwise(F.col(c)).alias(c) if c in UPDATED_COLUMNS else F.col(c)
+            for c in fact.columns
+        ], is_updated.alias("is_updated"))
+        store.append(merged.sortWithinPartitions("open_date", "request_id"), changed, partition_by=("open_year",))
+    store.write_marker(f"{changed}/_whole")
     _replace_years(wh, changed)
-    return wh.fact.join(values, "request_id", "left_semi").select(
+    return store.read(changed).where("is_updated").select(
         "request_id", "case_enquiry_id", "open_date", *UPDATED_COLUMNS, "open_year"
     )

@@ -73,6 +73,16 @@ def test_status_refresh_changes_current_facts_only(spark, monkeypatch):
     assert {r.request_id: r for r in wh.fact.collect()} == after
 
 
+def test_status_refresh_reads_a_stage_kept_elsewhere(spark):
+    source = built(spark, [2020, 2021])
+    updates = jobs.raw_tables(spark, data_dir("sf0.001")).updates
+    wh = open_warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    wh.store.overwrite(source.stored("fact_requests"), "fact_requests", partition_by=("open_year",))
+    changed = refresh.refresh_fact_status(wh, updates, source.stage_with_export_year).collect()
+    assert changed and sorted(changed) == sorted(refresh.refresh_fact_status(source, updates).collect())
+    assert collections.Counter(wh.fact.collect()) == collections.Counter(source.fact.collect())
+
+
 def test_emptied_tables_keep_their_columns(spark):
     wh = built(spark, [2020])
     kinds, rows = {name: wh.table(name).dtypes for name in TABLE_NAMES}, wh.row_counts()
