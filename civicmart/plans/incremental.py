@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.config import WarehouseSettings
-from civicmart.operators import first_row_per_group, with_sequential_ids
+from civicmart.operators import with_sequential_ids
 from civicmart.operators.audit import with_audit_columns, without_audit_columns
 from civicmart.plans import dimensions, facts
 from civicmart.plans.stage import STAGE_COLUMNS, stage_requests
@@ -69,7 +69,7 @@ def append_stage_year(store: TableStore, feed: DataFrame, year: int, settings: W
 def new_locations(existing: DataFrame, new_stage_rows: DataFrame, city: str, state: str) -> DataFrame:
     """Places first seen in ``new_stage_rows``, with keys after the current largest."""
     known = existing.where(F.col("location_key") != -1)
-    candidates = first_row_per_group(dimensions.parsed_locations(new_stage_rows), dimensions.LOCATION_GROUP, "case_stg_id")
+    candidates = dimensions.first_seen_locations(new_stage_rows)
     group = dimensions.LOCATION_GROUP
     cond = None
     for c in group:

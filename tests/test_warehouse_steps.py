@@ -10,7 +10,8 @@ import pytest
 
 from civicmart import jobs
 from civicmart.config import WarehouseSettings
-from civicmart.plans import incremental
+from civicmart.operators import first_row_per_group
+from civicmart.plans import dimensions, incremental
 from civicmart.plans.warehouse import open_warehouse
 from civicmart.sources.store import TableStore
 from tests.conftest import data_dir
@@ -86,3 +87,11 @@ def test_merged_dimension_replaces_the_table(spark):
     merged = wh.dim_source.union(spark.createDataFrame([(2, "B")], rows.schema))
     incremental.replace_table(store, merged, "dim_source", settings)
     assert sorted(tuple(r) for r in wh.dim_source.collect()) == [(1, "A"), (2, "B")]
+
+
+def test_places_are_found_without_sorting_the_stage(spark):
+    stage = jobs.warehouse_for(spark, data_dir("sf0.001")).stage
+    places = dimensions.first_seen_locations(stage)
+    assert "SortAggregate" not in places._jdf.queryExecution().executedPlan().toString()
+    whole = first_row_per_group(dimensions.parsed_locations(stage), dimensions.LOCATION_GROUP, "case_stg_id")
+    assert sorted(places.select(*whole.columns).collect(), key=str) == sorted(whole.collect(), key=str)
