@@ -31,6 +31,16 @@ def test_fact_without_broadcast_equals_broadcast(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
+def test_places_are_looked_up_without_moving_facts(spark):
+    wh, s = jobs.warehouse_for(spark, data_dir("sf0.001")), WarehouseSettings()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = facts.fact_requests(wh.stage, wh.dim_location, wh.dim_request_detail, wh.dim_source, s.first_open, s.end_open)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert any("BroadcastHashJoin" in line and "lk_street1" in line for line in plan.splitlines())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
 def test_reports_have_no_python_udf(spark):
     folder = data_dir("sf0.001")
     for job in (jobs.sla_compliance_by_department, jobs.top_reasons_by_neighborhood, jobs.repeat_requests_same_location,
